@@ -102,3 +102,24 @@ def nonblank(c: Column | str) -> Column:
     """True when a text is neither NULL nor empty after trimming blanks."""
     c = col_(c)
     return c.isNotNull() & (F.length(F.trim(c)) > 0)
+
+
+def text_list(v: Column | str) -> Column:
+    """A mapped relation value as a list of text: a list stays, a scalar becomes one entry, null gives []."""
+    v = col_(v)
+    return (
+        F.when(json_kind(v) == "array", F.transform(as_array(v), value_text))
+        .when(v.isNull() | F.is_variant_null(v), F.array().cast("array<string>"))
+        .otherwise(F.array(value_text(v)))
+    )
+
+
+def same_json(a: Column, b: Column) -> Column:
+    """True when two variants hold the same JSON value; key order ignored, numbers by value, nulls equal."""
+    return F.coalesce(F.to_json(a), F.lit("null")) == F.coalesce(F.to_json(b), F.lit("null"))
+
+
+def parse_properties(text: Column | str) -> Column:
+    """A stored properties text as MAP<STRING, VARIANT>; {} when empty or not an object."""
+    m = as_map(F.try_parse_json(col_(text)))
+    return F.coalesce(m, F.create_map().cast("map<string,variant>"))

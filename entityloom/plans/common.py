@@ -27,3 +27,20 @@ def blueprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_catalog(spark, folder)
+
+
+def run_at():
+    from ..functions.timex import ts_lit
+
+    return ts_lit(RUN_AT)
+
+
+def incoming(spark: SparkSession, folder: str) -> DataFrame:
+    """The run's mapped entities, one row per key: last in mapping order, then landing order."""
+    from ..operators import mapping as mp
+
+    return mp.dedup_by_key(mp.map_entities(records(spark, folder), mappings(spark, folder)))
+
+
+def integrations(spark: SparkSession, folder: str) -> list[str]:
+    return sorted({m.integration for m in mappings(spark, folder)})

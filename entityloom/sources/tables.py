@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Small configuration tables: a handful of rows written by people, read once per job.
 CONFIG_TABLES = ("blueprints", "mappings", "webhook_routes", "sync_cursors")
@@ -12,9 +14,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def utc_times(df: DataFrame) -> DataFrame:
+    """Times stored without a zone are UTC: turn them into absolute timestamps, whatever the session zone."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.TimestampNTZType):
+            cols.append(
+                F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(f.name)).cast("timestamp").alias(f.name)
+            )
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table, ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    """One table, ``<folder>/<name>.parquet``, with zone-less times read as UTC."""
+    return utc_times(spark.read.parquet(table_path(folder, name)))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
