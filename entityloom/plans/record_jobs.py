@@ -300,3 +300,21 @@ def merge_facets(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(jsonx.canonical("merged"), F.lit("{}")).alias("properties"),
         "facets",
     )
+
+
+# Child request path per repository; the first placeholder takes the parent's field.
+CHILD_PATH_TEMPLATE = "/repos/{full_name}/pulls"
+CHILD_FIELD = "full_name"
+
+
+def fan_out_params(spark: SparkSession, folder: str) -> DataFrame:
+    """One child request path per repository record that has a name and is not archived."""
+    repos = object_records(spark, folder, "repository").select(
+        "record_seq",
+        _text(f"$.{CHILD_FIELD}").alias("full_name"),
+        jsonx.get("raw", "$.archived").alias("archived"),
+    )
+    head, sep, tail = CHILD_PATH_TEMPLATE.partition("{" + CHILD_FIELD + "}")
+    path = F.concat(F.lit(head), F.col("full_name"), F.lit(tail)) if sep else F.lit(CHILD_PATH_TEMPLATE)
+    not_archived = F.coalesce(F.to_json(F.col("archived")) != "true", F.lit(True))
+    return repos.filter(jsonx.nonblank("full_name") & not_archived).select("record_seq", "full_name", path.alias("path"))
