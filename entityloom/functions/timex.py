@@ -38,5 +38,5 @@ def epoch_millis(ts: Column | str) -> Column:
 def ns_text_to_ts(ns: Column | str) -> Column:
     """Nanoseconds since the epoch, given as text, as a timestamp truncated to microseconds."""
     c = F.col(ns) if isinstance(ns, str) else ns
-    micros = F.floor(F.try_cast(c, "decimal(38,0)") / 1000).cast("bigint")
+    micros = F.floor(c.try_cast("decimal(38,0)") / 1000).cast("bigint")
     return F.timestamp_micros(micros)
