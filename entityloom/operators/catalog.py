@@ -180,3 +180,22 @@ def key_diff(incoming_keys: DataFrame, existing_keys: DataFrame) -> DataFrame:
         .otherwise(F.lit("modified"))
     )
     return j.select(*KEY, change.alias("change"))
+
+
+def apply_changes(catalog: DataFrame, changes: DataFrame, updated_at: Column) -> DataFrame:
+    """The catalog after a log of changes, applied per key in order.
+
+    ``changes`` holds the key, ``op`` ('upsert' or 'delete'), ``integration``
+    (the writer), an ``_order`` struct and the entity columns of the mapping
+    step. The last change of a key decides: an upsert is merged over the
+    stored row; a delete removes the row only when that integration owns it
+    (or the key is new). One map-side combined aggregation finds the last
+    change, so a key changed very often costs one row per task.
+    """
+    cols = [c for c in changes.columns]
+    last = changes.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("_order")).alias("_c")).select("_c.*")
+    ups = last.filter(F.col("op") == "upsert")
+    dels = last.filter(F.col("op") == "delete").select(*KEY, F.col("integration").alias("_by"))
+    merged = upsert(ups, catalog, updated_at)
+    owned_dels = merged.join(dels, KEY).filter(F.col("owner") == F.col("_by")).select(*KEY)
+    return merged.join(owned_dels, KEY, "left_anti")
