@@ -317,4 +317,4 @@ def fan_out_params(spark: SparkSession, folder: str) -> DataFrame:
     head, sep, tail = CHILD_PATH_TEMPLATE.partition("{" + CHILD_FIELD + "}")
     path = F.concat(F.lit(head), F.col("full_name"), F.lit(tail)) if sep else F.lit(CHILD_PATH_TEMPLATE)
     not_archived = F.coalesce(F.to_json(F.col("archived")) != "true", F.lit(True))
-    return repos.filter(jsonx.nonblank("full_name") & not_archived).select("record_seq", "full_name", path.alias("path"))
+    return repos.filter(F.col("full_name").isNotNull() & (F.length("full_name") > 0) & not_archived).select("record_seq", "full_name", path.alias("path"))
