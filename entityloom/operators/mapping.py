@@ -97,6 +97,28 @@ def _dtype(frame: DataFrame, text: str) -> T.DataType:
     return frame.select(F.expr(text).alias("v")).schema["v"].dataType
 
 
+class _Types:
+    """Result types of many expression texts over one frame, found in a single analysis.
+
+    Resolving each expression on its own costs one plan analysis apiece, which
+    dominates job start-up once there are hundreds of mapped fields.
+    """
+
+    def __init__(self, frame: DataFrame, texts):
+        self.frame = frame
+        distinct = list(dict.fromkeys(t for t in texts if t))
+        try:
+            schema = frame.select(*[F.expr(t).alias(f"_t{i}") for i, t in enumerate(distinct)]).schema
+            self.known = {t: schema[f"_t{i}"].dataType for i, t in enumerate(distinct)}
+        except Exception:
+            self.known = {}
+
+    def __call__(self, text: str) -> T.DataType:
+        if text not in self.known:
+            self.known[text] = _dtype(self.frame, text)
+        return self.known[text]
+
+
 def _is_variant(dt: T.DataType) -> bool:
     return isinstance(dt, T.VariantType)
 
@@ -200,9 +222,10 @@ def label_records(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     """
     recs = records.withColumnRenamed("status", "record_status")
     fanned = _fan_out(recs, mappings)
+    types = _Types(recs, [m.selector for m in mappings])
     sel = _case(
         F.col("_m"),
-        [(i, _selector(F.expr(m.selector), _dtype(recs, m.selector))) for i, m in enumerate(mappings)],
+        [(i, _selector(F.expr(m.selector), types(m.selector))) for i, m in enumerate(mappings)],
     )
     ri = _case(F.col("_m"), [(i, F.lit(m.resource_index)) for i, m in enumerate(mappings)])
     ok = F.col("record_status") == "ok"
@@ -253,55 +276,65 @@ def map_records(records: DataFrame, mappings: list[Mapping], parse_all: bool = F
     def branch(fn):
         return [(i, fn(m)) for i, m in enumerate(mappings)]
 
+    texts = []
+    for m in mappings:
+        texts += [_key_expression(m.identifier), _key_expression(m.blueprint)]
+        texts += [e for _, e in m.expressions()]
+    _dtype_of = _Types(probe, texts)
+
     def key_variant(text: str) -> Column:
         inner = _key_expression(text)
-        return _to_variant(F.expr(inner), _dtype(probe, inner))
+        return _to_variant(F.expr(inner), _dtype_of(inner))
 
     def text_field(text: str | None) -> Column:
         if text is None:
             return F.lit(None).cast("string")
-        return _to_text(F.expr(text), _dtype(probe, text))
+        return _to_text(F.expr(text), _dtype_of(text))
 
     def team_field(text: str | None) -> Column:
         if text is None:
             return F.lit(None).cast("array<string>")
-        return _to_text_list(F.expr(text), _dtype(probe, text))
+        return _to_text_list(F.expr(text), _dtype_of(text))
 
     def object_field(pairs, fn) -> Column:
         if not pairs:
             return F.parse_json(F.lit("{}"))
         args = []
         for name, text in pairs:
-            args += [F.lit(name), fn(F.expr(text), _dtype(probe, text))]
+            args += [F.lit(name), fn(F.expr(text), _dtype_of(text))]
         return F.to_variant_object(F.named_struct(*args))
 
     def null_fields(m: Mapping) -> Column:
-        flags = [F.when(_is_null(F.expr(e), _dtype(probe, e)), F.lit(n)) for n, e in m.expressions()]
+        flags = [F.when(_is_null(F.expr(e), _dtype_of(e)), F.lit(n)) for n, e in m.expressions()]
         return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
     mid = F.col("_m")
     id_v = _case(mid, branch(lambda m: key_variant(m.identifier)))
     bp_v = _case(mid, branch(lambda m: key_variant(m.blueprint)))
-    out = (
-        rows.withColumn("_id_v", id_v)
-        .withColumn("_bp_v", bp_v)
-        .withColumn("identifier", jsonx.value_text(F.col("_id_v")))
-        .withColumn("blueprint", jsonx.value_text(F.col("_bp_v")))
-        .withColumn("title", _case(mid, branch(lambda m: text_field(m.title))))
-        .withColumn("icon", _case(mid, branch(lambda m: text_field(m.icon))))
-        .withColumn("team", _case(mid, branch(lambda m: team_field(m.team))))
-        .withColumn("props", _case(mid, branch(lambda m: object_field(m.properties, _to_variant))))
-        .withColumn("rels", _case(mid, branch(lambda m: object_field(m.relations, _relation_value))))
-        .withColumn("null_fields", _case(mid, branch(null_fields)))
-        .withColumn("sets_title", _case(mid, branch(lambda m: F.lit(m.title is not None))))
-        .withColumn("sets_icon", _case(mid, branch(lambda m: F.lit(m.icon is not None))))
-        .withColumn("sets_team", _case(mid, branch(lambda m: F.lit(m.team is not None))))
-        .withColumn("valid", ~jsonx.is_falsy(F.col("_id_v")) & ~jsonx.is_falsy(F.col("_bp_v")))
+    out = rows.withColumns(
+        {
+            "_id_v": id_v,
+            "_bp_v": bp_v,
+            "title": _case(mid, branch(lambda m: text_field(m.title))),
+            "icon": _case(mid, branch(lambda m: text_field(m.icon))),
+            "team": _case(mid, branch(lambda m: team_field(m.team))),
+            "props": _case(mid, branch(lambda m: object_field(m.properties, _to_variant))),
+            "rels": _case(mid, branch(lambda m: object_field(m.relations, _relation_value))),
+            "null_fields": _case(mid, branch(null_fields)),
+            "sets_title": _case(mid, branch(lambda m: F.lit(m.title is not None))),
+            "sets_icon": _case(mid, branch(lambda m: F.lit(m.icon is not None))),
+            "sets_team": _case(mid, branch(lambda m: F.lit(m.team is not None))),
+        }
     )
+    valid = ~jsonx.is_falsy(F.col("_id_v")) & ~jsonx.is_falsy(F.col("_bp_v"))
+    out = out.withColumn("valid", valid)
     status = F.when((F.col("status") == "passed") & ~F.col("valid"), F.lit("invalid")).otherwise(F.col("status"))
-    out = out.withColumn("status", status)
-    out = out.withColumn("identifier", F.when(F.col("valid"), F.col("identifier"))).withColumn(
-        "blueprint", F.when(F.col("valid"), F.col("blueprint"))
+    out = out.withColumns(
+        {
+            "status": status,
+            "identifier": F.when(F.col("valid"), jsonx.value_text(F.col("_id_v"))),
+            "blueprint": F.when(F.col("valid"), jsonx.value_text(F.col("_bp_v"))),
+        }
     )
     return out.drop("_id_v", "_bp_v", "item", "raw")
 

@@ -9,6 +9,17 @@ from pyspark.sql import types as T
 # Small configuration tables: a handful of rows written by people, read once per job.
 CONFIG_TABLES = ("blueprints", "mappings", "webhook_routes", "sync_cursors")
 
+# Tables that grow with the data and feed parse-heavy, row-local work.
+GROWING_TABLES = (
+    "raw_records",
+    "catalog_entities",
+    "queue_entries",
+    "commits",
+    "repo_files",
+    "cost_allocations",
+    "monitor_samples",
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -27,9 +38,24 @@ def utc_times(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan has fewer splits than cores.
+
+    A table written as one large row group scans as a single task, and every
+    row-local step after it (parsing, mapping, masking) would then run on one
+    core. A scan of many files already has enough splits and is left alone,
+    so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, ``<folder>/<name>.parquet``, with zone-less times read as UTC."""
-    return utc_times(spark.read.parquet(table_path(folder, name)))
+    df = utc_times(spark.read.parquet(table_path(folder, name)))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
