@@ -182,20 +182,66 @@ def key_diff(incoming_keys: DataFrame, existing_keys: DataFrame) -> DataFrame:
     return j.select(*KEY, change.alias("change"))
 
 
+def _fold_entries(ups: DataFrame, col: str) -> DataFrame:
+    """Per key: the VARIANT object ``col`` of all upserts folded in order, each name taking its last value sent."""
+    entries = ups.select(*KEY, "_order", F.explode(jsonx.as_map(col)).alias("_name", "_value"))
+    last = entries.groupBy(*KEY, "_name").agg(F.max_by("_value", "_order").alias("_value"))
+    return last.groupBy(*KEY).agg(
+        F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("_name", "_value")))).alias(col)
+    )
+
+
+def fold_upserts(ups: DataFrame) -> DataFrame:
+    """Upserts of one key folded in ``_order`` into one: title, icon and team from the last upsert that
+    sets them, each property and relation from the last upsert that sends it, the writer of the last.
+
+    Every step is a map-side combined aggregation, so a key changed very
+    often still costs one row per task and property name.
+    """
+    fields = ups.groupBy(*KEY).agg(
+        *[F.max_by(c, F.when(F.col(f"sets_{c}"), F.col("_order"))).alias(c) for c in ("title", "icon", "team")],
+        *[F.bool_or(f"sets_{c}").alias(f"sets_{c}") for c in ("title", "icon", "team")],
+        F.max_by("integration", "_order").alias("integration"),
+    )
+    empty = F.parse_json(F.lit("{}"))
+    props = _fold_entries(ups, "props")
+    rels = _fold_entries(ups, "rels")
+    return (
+        fields.join(props, KEY, "left")
+        .join(rels, KEY, "left")
+        .withColumn("props", F.coalesce("props", empty))
+        .withColumn("rels", F.coalesce("rels", empty))
+    )
+
+
 def apply_changes(catalog: DataFrame, changes: DataFrame, updated_at: Column) -> DataFrame:
     """The catalog after a log of changes, applied per key in order.
 
     ``changes`` holds the key, ``op`` ('upsert' or 'delete'), ``integration``
     (the writer), an ``_order`` struct and the entity columns of the mapping
-    step. The last change of a key decides: an upsert is merged over the
-    stored row; a delete removes the row only when that integration owns it
-    (or the key is new). One map-side combined aggregation finds the last
-    change, so a key changed very often costs one row per task.
+    step. Per key, the last delete counts when the integration that sent it
+    owns the row at that point (the writer of the upsert just before it, else
+    the stored owner): the row is removed and only the upserts after the
+    delete rebuild it. A delete by another integration is ignored. The
+    upserts that remain are folded in order and merged over the row.
     """
-    cols = [c for c in changes.columns]
-    last = changes.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("_order")).alias("_c")).select("_c.*")
-    ups = last.filter(F.col("op") == "upsert")
-    dels = last.filter(F.col("op") == "delete").select(*KEY, F.col("integration").alias("_by"))
-    merged = upsert(ups, catalog, updated_at)
-    owned_dels = merged.join(dels, KEY).filter(F.col("owner") == F.col("_by")).select(*KEY)
-    return merged.join(owned_dels, KEY, "left_anti")
+    dels = (
+        changes.filter(F.col("op") == "delete")
+        .groupBy(*KEY)
+        .agg(F.max_by("integration", "_order").alias("_by"), F.max("_order").alias("_del_at"))
+    )
+    ups = changes.filter(F.col("op") == "upsert").join(dels, KEY, "left")
+    before = ups.filter(F.col("_del_at").isNotNull() & (F.col("_order") < F.col("_del_at")))
+    prior = before.groupBy(*KEY).agg(F.max_by("integration", "_order").alias("_prior"))
+    stored = catalog.select(*KEY, F.col("owner").alias("_stored"))
+    verdict = (
+        dels.join(prior, KEY, "left")
+        .join(stored, KEY, "left")
+        .select(*KEY, "_del_at", (F.coalesce("_prior", "_stored") == F.col("_by")).alias("_effective"))
+        .filter(F.coalesce("_effective", F.lit(False)))
+    )
+    kept_ups = ups.drop("_by", "_del_at").join(verdict, KEY, "left").filter(
+        F.col("_del_at").isNull() | (F.col("_order") > F.col("_del_at"))
+    )
+    base = catalog.join(verdict.select(*KEY), KEY, "left_anti")
+    return upsert(fold_upserts(kept_ups.drop("_del_at", "_effective")), base, updated_at)

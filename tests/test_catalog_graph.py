@@ -1,6 +1,7 @@
 """Reconciliation and graph walks on hand-built catalogs, against brute-force Python versions."""
 
 import datetime as dt
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -158,3 +159,91 @@ def test_walk_to_root_with_cycle_and_unknown_parent(spark):
     assert got["c"] == ("a", 2, "a/b/c")
     assert got["d"] == ("d", 0, "d")
     assert got["x"] == (None, None, None)
+
+
+def changes(spark, rows):
+    df = spark.createDataFrame(
+        rows,
+        "blueprint string, identifier string, op string, integration string, seq int, title string, "
+        "props string, sets_title boolean",
+    )
+    return df.select(
+        "blueprint",
+        "identifier",
+        "op",
+        "integration",
+        F.struct("seq").alias("_order"),
+        "title",
+        F.lit(None).cast("string").alias("icon"),
+        F.lit(None).cast("array<string>").alias("team"),
+        F.parse_json(F.coalesce("props", F.lit("{}"))).alias("props"),
+        F.parse_json(F.lit("{}")).alias("rels"),
+        "sets_title",
+        F.lit(False).alias("sets_icon"),
+        F.lit(False).alias("sets_team"),
+    )
+
+
+def test_changes_apply_per_key_in_order(spark):
+    stored = spark.createDataFrame(
+        [
+            ("svc", "a", "A", None, [], '{"a": 1, "b": 2}', [], "git", T0, False),
+            ("svc", "b", "B", None, [], "{}", [], "git", T0, False),
+            ("svc", "c", "C", None, [], "{}", [], "manual", T0, False),
+            ("svc", "e", "E", None, [], '{"old": 1}', [], "git", T0, False),
+        ],
+        CATALOG_SCHEMA,
+    )
+    log = changes(
+        spark,
+        [
+            ("svc", "a", "upsert", "git", 1, None, '{"b": 3}', False),
+            ("svc", "a", "upsert", "git", 2, "A2", '{"c": 4}', True),
+            ("svc", "b", "delete", "git", 1, None, None, False),
+            ("svc", "c", "delete", "git", 1, None, None, False),
+            ("svc", "d", "upsert", "git", 1, "D", '{"y": 1}', True),
+            ("svc", "d", "delete", "git", 2, None, None, False),
+            ("svc", "d", "upsert", "git", 3, None, '{"z": 1}', False),
+            ("svc", "e", "delete", "git", 1, None, None, False),
+            ("svc", "e", "upsert", "git", 2, "E2", '{"n": 1}', True),
+        ],
+    )
+    got = {r.identifier: r for r in cat.apply_changes(stored, log, F.lit(T0).cast("timestamp")).collect()}
+    assert set(got) == {"a", "c", "d", "e"}
+    assert (got["a"].title, got["a"].properties) == ("A2", '{"a":1,"b":3,"c":4}')
+    assert got["c"].owner == "manual"  # a delete by another integration is ignored
+    assert (got["d"].title, got["d"].properties) == (None, '{"z":1}')  # rebuilt only from changes after the delete
+    assert (got["e"].title, got["e"].properties) == ("E2", '{"n":1}')
+
+
+def test_any_split_of_the_log_gives_the_same_catalog(spark):
+    rnd = random.Random(21)
+    stored = spark.createDataFrame(
+        [("svc", f"k{i}", f"T{i}", None, [], '{"p": 0}', [], rnd.choice(["git", "manual"]), T0, False) for i in range(6)],
+        CATALOG_SCHEMA,
+    )
+    rows = []
+    for seq in range(40):
+        key = f"k{rnd.randrange(9)}"
+        if rnd.random() < 0.3:
+            rows.append(("svc", key, "delete", rnd.choice(["git", "tracker"]), seq, None, None, False))
+        else:
+            props = json.dumps({rnd.choice("pqr"): rnd.randrange(5)})
+            rows.append(("svc", key, "upsert", "git", seq, f"t{seq}", props, rnd.random() < 0.5))
+    now = F.lit(T0).cast("timestamp")
+
+    def snapshot(df):
+        return sorted((r.identifier, r.title, r.properties, r.owner) for r in df.collect())
+
+    whole = snapshot(cat.apply_changes(stored, changes(spark, rows), now))
+    for cut in (10, 25):
+        first = cat.apply_changes(stored, changes(spark, rows[:cut]), now)
+        first = first.select(
+            *cat.KEY, "title", "icon", "team", "properties",
+            F.transform(
+                F.map_entries(F.from_json("relations", "map<string,array<string>>")),
+                lambda e: F.struct(e["key"].alias("name"), e["value"].alias("targets")),
+            ).alias("relations"),
+            "owner", "updated_at", "is_stub",
+        )
+        assert snapshot(cat.apply_changes(first, changes(spark, rows[cut:]), now)) == whole
