@@ -32,3 +32,40 @@ def test_restart_neither_repeats_nor_loses_entries(spark):
     rows = event_jobs.dedup_deliveries(spark, folder, state=state).collect()
     ids = [r.entry_id for r in rows]
     assert sorted(ids) == sorted(entry(i)[0] for i in (1, 2, 3, 4, 5))
+
+
+TABLES = ["raw_records", "catalog_entities", "blueprints", "mappings", "webhook_routes", "sync_cursors"]
+
+
+def copy_tables(spark, src, folder):
+    for t in TABLES:
+        spark.read.parquet(str(src / f"{t}.parquet")).write.parquet(str(Path(folder) / f"{t}.parquet"))
+
+
+def test_live_sync_resumed_equals_one_run(spark):
+    from conftest import data_root
+
+    from entityloom.plans import stream_sync_jobs
+
+    src = data_root() / "sf0.001"
+    queue = spark.read.parquet(str(src / "queue_entries.parquet")).orderBy("queued_at_ns", "entry_id").collect()
+    half = len(queue) // 2
+
+    def snapshot(df):
+        return sorted(
+            (r.blueprint, r.identifier, r.title, r.properties, r.relations, r.owner, r.is_stub) for r in df.collect()
+        )
+
+    split = tempfile.mkdtemp(prefix="live-split-")
+    copy_tables(spark, src, split)
+    state = "live-" + Path(split).name
+    append(spark, split, [tuple(r) for r in queue[:half]])
+    stream_sync_jobs.live_event_sync(spark, split, state=state)
+    append(spark, split, [tuple(r) for r in queue[half:]])
+    resumed = snapshot(stream_sync_jobs.live_event_sync(spark, split, state=state))
+
+    whole = tempfile.mkdtemp(prefix="live-whole-")
+    copy_tables(spark, src, whole)
+    append(spark, whole, [tuple(r) for r in queue])
+    once = snapshot(stream_sync_jobs.live_event_sync(spark, whole, state="live-" + Path(whole).name))
+    assert resumed == once
