@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .catalog import KEY
+from ..session import cut
 from .config import small
 
 CHECKPOINT_EVERY = 1
@@ -89,7 +90,7 @@ def stubs(missing: DataFrame, owner: Column, updated_at: Column) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return cut(df)
 
 
 def cascade(seeds: DataFrame, edges: DataFrame, max_steps: int | None = None) -> DataFrame:

@@ -67,3 +67,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def cut(df):
+    """``df`` materialised by a reliable checkpoint in the shared folder, with its lineage cut.
+
+    Used where a plan would otherwise recompute the same input many times
+    (graph walks, inputs read by several matches); a lost executor then
+    re-reads the checkpoint instead of recomputing from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
