@@ -201,3 +201,59 @@ def walk_to_root(nodes: DataFrame) -> DataFrame:
         F.when(ok, F.size("chain") - 1).cast("int").alias("depth"),
         F.when(ok, F.array_join(F.reverse("chain"), "/")).alias("path"),
     )
+
+
+def flatten_tree(
+    roots: DataFrame,
+    node: str,
+    children: str,
+    node_id: str,
+    keep=None,
+    prune: bool = False,
+    max_depth: int = 64,
+) -> DataFrame:
+    """One row per node of the nested trees held in the VARIANT column ``node``, walked level by level.
+
+    ``children`` is the field holding a node's child array and ``node_id`` the
+    JSON path of its identifier. Each row keeps the other columns of its root and
+    gets ``node`` (without its children), ``parent_id`` (the identifier of
+    its direct parent, null for a root) and ``depth``. ``keep`` is a function
+    from a node column to a boolean: a rejected node is not emitted, and with
+    ``prune`` its subtree is not visited either (otherwise it is only
+    skipped). Each level is one explode, cut from its lineage; a tree deeper
+    than ``max_depth`` raises instead of looping on a cycle of references.
+    """
+    from ..functions import jsonx
+
+    others = [c for c in roots.columns if c != node]
+
+    def without_children(v):
+        m = jsonx.as_map(v)
+        return F.when(m.isNotNull(), F.to_variant_object(F.map_filter(m, lambda k, _: k != children))).otherwise(v)
+
+    frontier = cut(
+        roots.select(*others, F.col(node).alias("_node"), F.lit(None).cast("string").alias("parent_id"), F.lit(0).alias("depth"))
+    )
+    levels = []
+    depth = 0
+    while frontier.count() > 0:
+        if depth > max_depth:
+            raise ValueError(f"tree deeper than {max_depth} levels; a node may list an ancestor as a child")
+        kept = F.coalesce(keep(F.col("_node")), F.lit(False)) if keep is not None else F.lit(True)
+        frontier = frontier.withColumn("_kept", kept)
+        levels.append(
+            frontier.filter("_kept").select(*others, without_children(F.col("_node")).alias(node), "parent_id", "depth")
+        )
+        expand = frontier.filter("_kept") if prune else frontier
+        depth += 1
+        frontier = cut(
+            expand.select(
+                *others,
+                jsonx.value_text(jsonx.get("_node", node_id)).alias("parent_id"),
+                F.explode(jsonx.as_array(jsonx.get("_node", f"$.{children}"))).alias("_node"),
+            ).select(*others, "_node", "parent_id", F.lit(depth).alias("depth"))
+        )
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out
