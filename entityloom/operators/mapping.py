@@ -1,8 +1,10 @@
 """Resource mappings: select records, expand arrays and evaluate entity fields.
 
 A mapping names an integration and kind, a selector, an optional array to
-expand and one Spark SQL expression per entity field. Expressions see the
-record as the VARIANT column ``raw`` and an expanded element as ``item``.
+expand and one expression per entity field. Expressions are Spark SQL text
+or, for fields user code computes, any ``Column`` (a ``pandas_udf`` call
+included); they see the record as the VARIANT column ``raw`` and an expanded
+element as ``item``.
 
 All mappings run in one pass over the records: each record fans out to the
 mappings of its integration and kind through a literal ``CASE`` (no join
@@ -24,6 +26,19 @@ from ..functions import jsonx
 
 ENTITY_FIELDS = ("blueprint", "identifier", "title", "icon", "team", "properties", "relations")
 
+# A field expression: Spark SQL text, or a Column built by user code.
+Expr = str | Column
+
+
+def expr(e: Expr) -> Column:
+    """The Column of an expression."""
+    return F.expr(e) if isinstance(e, str) else e
+
+
+def label(e: Expr) -> str:
+    """The text of an expression, for reports and hashes; a Column is shown as Spark prints it."""
+    return e if isinstance(e, str) else str(e)
+
 
 @dataclass(frozen=True)
 class Mapping:
@@ -32,17 +47,17 @@ class Mapping:
     integration: str
     kind: str
     resource_index: int
-    selector: str
-    identifier: str
-    blueprint: str
-    title: str | None = None
-    icon: str | None = None
-    team: str | None = None
-    items_to_parse: str | None = None
-    properties: tuple[tuple[str, str], ...] = field(default_factory=tuple)
-    relations: tuple[tuple[str, str], ...] = field(default_factory=tuple)
-
-    def expressions(self) -> list[tuple[str, str]]:
+    selector: Expr
+    identifier: Expr
+    blueprint: Expr
+    title: Expr | None = None
+    icon: Expr | None = None
+    team: Expr | None = None
+    items_to_parse: Expr | None = None
+    properties: tuple[tuple[str, Expr], ...] = field(default_factory=tuple)
+    relations: tuple[tuple[str, Expr], ...] = field(default_factory=tuple)
+
+    def expressions(self) -> list[tuple[str, Expr]]:
         """(field name, expression) of every field the mapping sets, in report order."""
         out = [("identifier", self.identifier), ("blueprint", self.blueprint)]
         for name in ("title", "icon", "team"):
@@ -88,13 +103,19 @@ _PLAIN_PATH_TEXT = re.compile(r"^\s*((?:raw|item):[A-Za-z0-9_.\[\]'\"$-]+)\s*::\
 _PLAIN_PATH = re.compile(r"^\s*(raw|item):([A-Za-z_][A-Za-z0-9_]*(?:\.[A-Za-z_][A-Za-z0-9_]*)*)\s*$")
 
 
-def _key_expression(text: str) -> str:
-    m = _PLAIN_PATH_TEXT.match(text)
-    return m.group(1) if m else text
+def _key_expression(e: Expr) -> Expr:
+    if not isinstance(e, str):
+        return e
+    m = _PLAIN_PATH_TEXT.match(e)
+    return m.group(1) if m else e
 
 
-def _dtype(frame: DataFrame, text: str) -> T.DataType:
-    return frame.select(F.expr(text).alias("v")).schema["v"].dataType
+def _plain_path(e: Expr | None):
+    return _PLAIN_PATH.match(e) if isinstance(e, str) else None
+
+
+def _dtype(frame: DataFrame, e: Expr) -> T.DataType:
+    return frame.select(expr(e).alias("v")).schema["v"].dataType
 
 
 class _Types:
@@ -104,19 +125,20 @@ class _Types:
     dominates job start-up once there are hundreds of mapped fields.
     """
 
-    def __init__(self, frame: DataFrame, texts):
+    def __init__(self, frame: DataFrame, exprs):
         self.frame = frame
-        distinct = list(dict.fromkeys(t for t in texts if t))
+        distinct = list({label(e): e for e in exprs if e is not None}.items())
         try:
-            schema = frame.select(*[F.expr(t).alias(f"_t{i}") for i, t in enumerate(distinct)]).schema
-            self.known = {t: schema[f"_t{i}"].dataType for i, t in enumerate(distinct)}
+            schema = frame.select(*[expr(e).alias(f"_t{i}") for i, (_, e) in enumerate(distinct)]).schema
+            self.known = {k: schema[f"_t{i}"].dataType for i, (k, _) in enumerate(distinct)}
         except Exception:
             self.known = {}
 
-    def __call__(self, text: str) -> T.DataType:
-        if text not in self.known:
-            self.known[text] = _dtype(self.frame, text)
-        return self.known[text]
+    def __call__(self, e: Expr) -> T.DataType:
+        k = label(e)
+        if k not in self.known:
+            self.known[k] = _dtype(self.frame, e)
+        return self.known[k]
 
 
 def _is_variant(dt: T.DataType) -> bool:
@@ -225,7 +247,7 @@ def label_records(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     types = _Types(recs, [m.selector for m in mappings])
     sel = _case(
         F.col("_m"),
-        [(i, _selector(F.expr(m.selector), types(m.selector))) for i, m in enumerate(mappings)],
+        [(i, _selector(expr(m.selector), types(m.selector))) for i, m in enumerate(mappings)],
     )
     ri = _case(F.col("_m"), [(i, F.lit(m.resource_index)) for i, m in enumerate(mappings)])
     ok = F.col("record_status") == "ok"
@@ -256,7 +278,7 @@ def map_records(records: DataFrame, mappings: list[Mapping], parse_all: bool = F
     no_items = F.array(F.lit(None).cast("variant"))
     items = _case(
         F.col("_m"),
-        [(i, F.try_variant_get(F.expr(m.items_to_parse), "$", "array<variant>") if m.items_to_parse else no_items)
+        [(i, F.try_variant_get(expr(m.items_to_parse), "$", "array<variant>") if m.items_to_parse is not None else no_items)
          for i, m in enumerate(mappings)],
     )
     rows = rows.select("*", F.posexplode(items).alias("item_pos", "item"))
@@ -264,11 +286,13 @@ def map_records(records: DataFrame, mappings: list[Mapping], parse_all: bool = F
     # Fields of an expanding mapping see the record without the expanded array.
     drops = []
     for i, m in enumerate(mappings):
-        pm = _PLAIN_PATH.match(m.items_to_parse or "")
+        pm = _plain_path(m.items_to_parse)
         if pm and pm.group(1) == "raw":
             segs = pm.group(2).split(".")
-            exprs = " ".join(e for _, e in m.expressions())
-            if re.search(r"raw:\s*`?" + re.escape(segs[0]), exprs):
+            fields = [e for _, e in m.expressions()]
+            texts = " ".join(e for e in fields if isinstance(e, str))
+            # A Column field may read anything, so the array is dropped for it too.
+            if any(not isinstance(e, str) for e in fields) or re.search(r"raw:\s*`?" + re.escape(segs[0]), texts):
                 drops.append((i, _drop_path(F.col("raw"), segs)))
     if drops:
         rows = rows.withColumn("raw", F.coalesce(_case(F.col("_m"), drops), F.col("raw")))
@@ -282,30 +306,30 @@ def map_records(records: DataFrame, mappings: list[Mapping], parse_all: bool = F
         texts += [e for _, e in m.expressions()]
     _dtype_of = _Types(probe, texts)
 
-    def key_variant(text: str) -> Column:
-        inner = _key_expression(text)
-        return _to_variant(F.expr(inner), _dtype_of(inner))
+    def key_variant(e: Expr) -> Column:
+        inner = _key_expression(e)
+        return _to_variant(expr(inner), _dtype_of(inner))
 
-    def text_field(text: str | None) -> Column:
-        if text is None:
+    def text_field(e: Expr | None) -> Column:
+        if e is None:
             return F.lit(None).cast("string")
-        return _to_text(F.expr(text), _dtype_of(text))
+        return _to_text(expr(e), _dtype_of(e))
 
-    def team_field(text: str | None) -> Column:
-        if text is None:
+    def team_field(e: Expr | None) -> Column:
+        if e is None:
             return F.lit(None).cast("array<string>")
-        return _to_text_list(F.expr(text), _dtype_of(text))
+        return _to_text_list(expr(e), _dtype_of(e))
 
     def object_field(pairs, fn) -> Column:
         if not pairs:
             return F.parse_json(F.lit("{}"))
         args = []
-        for name, text in pairs:
-            args += [F.lit(name), fn(F.expr(text), _dtype_of(text))]
+        for name, e in pairs:
+            args += [F.lit(name), fn(expr(e), _dtype_of(e))]
         return F.to_variant_object(F.named_struct(*args))
 
     def null_fields(m: Mapping) -> Column:
-        flags = [F.when(_is_null(F.expr(e), _dtype_of(e)), F.lit(n)) for n, e in m.expressions()]
+        flags = [F.when(_is_null(expr(e), _dtype_of(e)), F.lit(n)) for n, e in m.expressions()]
         return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
     mid = F.col("_m")
@@ -368,7 +392,7 @@ def explode_items(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     ``parent`` is the record as canonical JSON without the expanded field,
     ``item`` the element. Non-arrays, missing and empty arrays give no rows.
     """
-    expanding = [m for m in mappings if m.items_to_parse]
+    expanding = [m for m in mappings if m.items_to_parse is not None]
     if not expanding:
         schema = "record_seq bigint, resource_index int, item_pos int, parent string, item string"
         return records.sparkSession.createDataFrame([], schema)
@@ -376,11 +400,11 @@ def explode_items(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     fanned = _fan_out(recs, expanding)
     items = _case(
         F.col("_m"),
-        [(i, F.try_variant_get(F.expr(m.items_to_parse), "$", "array<variant>")) for i, m in enumerate(expanding)],
+        [(i, F.try_variant_get(expr(m.items_to_parse), "$", "array<variant>")) for i, m in enumerate(expanding)],
     )
     parents = []
     for i, m in enumerate(expanding):
-        pm = _PLAIN_PATH.match(m.items_to_parse)
+        pm = _plain_path(m.items_to_parse)
         parents.append((i, _drop_path(F.col("raw"), pm.group(2).split(".")) if pm and pm.group(1) == "raw" else F.col("raw")))
     ri = _case(F.col("_m"), [(i, F.lit(m.resource_index)) for i, m in enumerate(expanding)])
     return fanned.select(
@@ -403,3 +427,48 @@ def dedup_by_key(mapped: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*cols), order).alias("_row"))
         .select("_row.*")
     )
+
+
+def _source_records(df: DataFrame) -> DataFrame:
+    """A source's rows as records: a ``payload`` text column is parsed; otherwise the row itself is the record."""
+    from ..sources.records import parse_records
+
+    seq = F.col("record_seq") if "record_seq" in df.columns else F.monotonically_increasing_id()
+    if "payload" in df.columns:
+        return parse_records(df.withColumn("record_seq", seq.cast("bigint"))).select("record_seq", "raw", "status")
+    data = [c for c in df.columns if c != "record_seq"]
+    return df.select(
+        seq.cast("bigint").alias("record_seq"),
+        F.to_variant_object(F.struct(*data)).alias("raw"),
+        F.lit("ok").alias("status"),
+    )
+
+
+def resource_records(sources: dict, mappings: list[Mapping]) -> DataFrame:
+    """The records every mapping reads, from the sources registered for its kind and the catch-all ones.
+
+    ``sources`` maps a kind, or None for sources of every kind, to a list of
+    DataFrames or of functions from a kind to a DataFrame (user code that
+    supplies rows). Rows with a ``payload`` column are parsed as JSON text;
+    other rows are records as they are. Sources without ``record_seq`` are
+    numbered in read order. A mapped kind with no source is an error.
+    """
+    frames = []
+    for integration, kind in dict.fromkeys((m.integration, m.kind) for m in mappings):
+        own = list(sources.get(kind, [])) + list(sources.get(None, []))
+        if not own:
+            raise ValueError(f"no source for kind {kind!r}")
+        for src in own:
+            df = src(kind) if callable(src) else src
+            frames.append(
+                _source_records(df).select(F.lit(integration).alias("integration"), F.lit(kind).alias("kind"), "*")
+            )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def map_resources(sources: dict, mappings: list[Mapping], parse_all: bool = False) -> DataFrame:
+    """Every mapping applied to the union of its kind's sources; rows carry their mapping's resource_index."""
+    return map_entities(resource_records(sources, mappings), mappings, parse_all=parse_all)

@@ -97,3 +97,49 @@ def test_dedup_keeps_last_in_mapping_then_landing_order(spark):
     mapped = mp.map_entities(records(spark), [REPO, LABELS])
     dedup = mp.dedup_by_key(mapped).filter(F.col("identifier") == "7").collect()
     assert len(dedup) == 1 and dedup[0].record_seq == 10 and dedup[0].title == "a again"
+
+
+def test_fields_computed_by_user_code(spark):
+    import pandas as pd
+
+    @F.pandas_udf("string")
+    def shout(names: pd.Series) -> pd.Series:
+        return names.str.upper() + "!"
+
+    custom = mp.Mapping(
+        integration="git",
+        kind="repo",
+        resource_index=0,
+        selector=F.try_variant_get(F.col("raw"), "$.open", "boolean"),
+        identifier="raw:id::string",
+        blueprint="'repository'",
+        title=shout(F.try_variant_get(F.col("raw"), "$.name", "string")),
+        properties=(("size", F.length(F.try_variant_get(F.col("raw"), "$.name", "string"))),),
+    )
+    rows = {r.record_seq: r for r in mp.entity_columns(mp.map_entities(records(spark), [custom])).collect()}
+    assert rows[1].title == "A!"
+    assert rows[1].properties == '{"size":1}'
+    assert rows[7].title == "TEXT FLAG!"  # a typed selector casts the text "true"
+
+
+def test_sources_of_a_kind_and_catch_all_ones(spark):
+    import pytest
+
+    typed = spark.createDataFrame([(20, "typed", True)], "id int, name string, open boolean")
+    texts = spark.createDataFrame([(5, '{"id": 21, "name": "text", "open": true}')], "record_seq bigint, payload string")
+
+    def everything(kind):
+        return spark.createDataFrame([(f"{kind}-all", True)], "id string, open boolean")
+
+    mapping = mp.Mapping(
+        integration="git", kind="repo", resource_index=0, selector="raw:open", identifier="raw:id::string",
+        blueprint="'repository'",
+    )
+    got = sorted(r.identifier for r in mp.map_resources({"repo": [typed, texts], None: [everything]}, [mapping]).collect())
+    assert got == ["20", "21", "repo-all"]
+    other = mp.Mapping(
+        integration="git", kind="branch", resource_index=0, selector="true", identifier="raw:id::string",
+        blueprint="'branch'",
+    )
+    with pytest.raises(ValueError):
+        mp.map_resources({"repo": [typed]}, [mapping, other])
