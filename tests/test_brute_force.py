@@ -166,3 +166,66 @@ def test_verify_events(spark, sf001):
                 reason = "payload"
         want.append((q["entry_id"], route["path"], reason is None, reason))
     same(event_jobs.verify_events(spark, sf001), want, ["entry_id", "path", "accepted", "reason"])
+
+
+def routed_entries(folder):
+    """Queue entries of known routes, with their route."""
+    routes = {r["path"].lower(): r for r in pq.read_table(f"{folder}/webhook_routes.parquet").to_pylist()}
+    for q in pq.read_table(f"{folder}/queue_entries.parquet").to_pylist():
+        if q["webhook_path"] is None:
+            continue
+        route = routes.get(q["webhook_path"].removesuffix("/").lower())
+        if route is not None:
+            yield q, route
+
+
+def test_unwrap_pages(spark, sf001):
+    want, seen = [], set()
+    for q, route in routed_entries(sf001):
+        body = parse_object(q["payload"])
+        if body is None or q["entry_id"] in seen:
+            continue
+        seen.add(q["entry_id"])
+        integration = route["integration"]
+        if integration == "git-sync":
+            data = body.get(body["resource"]) if isinstance(body.get("resource"), str) else None
+        elif integration == "tracker-sync":
+            data = body.get("issue")
+        elif integration == "oncall-sync":
+            data = body["event"].get("data") if isinstance(body.get("event"), dict) else None
+        else:
+            data = body.get("detail")
+        items = data if isinstance(data, list) else ([] if data is None else [data])
+        want += [(q["entry_id"], i, canonical(item)) for i, item in enumerate(items)]
+    same(event_jobs.unwrap_pages(spark, sf001), want, ["entry_id", "pos", "record"])
+
+
+def test_dependency_levels(spark, sf001):
+    from entityloom.plans import catalog_jobs
+
+    rows = {}
+    for r in pq.read_table(f"{sf001}/catalog_entities.parquet").to_pylist():
+        rows[(r["blueprint"], r["identifier"])] = r
+    ids = {i for _, i in rows}
+    targets = {
+        key: {t for rel in (r["relations"] or []) for t in (rel["targets"] or []) if t in ids and t != key[1]}
+        for key, r in rows.items()
+    }
+    level, placed = 0, {}
+    while True:
+        placed_ids = {}
+        for (b, i), lv in placed.items():
+            placed_ids.setdefault(i, []).append(lv)
+        ready = [
+            k
+            for k in rows
+            if k not in placed
+            and all(t in placed_ids and len(placed_ids[t]) == sum(1 for kk in rows if kk[1] == t) for t in targets[k])
+        ]
+        if not ready:
+            break
+        for k in ready:
+            placed[k] = level
+        level += 1
+    want = [(b, i, placed.get((b, i))) for b, i in rows]
+    same(catalog_jobs.dependency_levels(spark, sf001), want, ["blueprint", "identifier", "level"])
