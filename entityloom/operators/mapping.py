@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import jsonx
+from .config import rows as config_rows
 
 ENTITY_FIELDS = ("blueprint", "identifier", "title", "icon", "team", "properties", "relations")
 
@@ -73,11 +74,11 @@ def mappings_from_table(df: DataFrame) -> list[Mapping]:
     """Mappings from a ``mappings`` table; repeated rows of one mapping count once.
 
     The table is configuration (a few rows written by people), so it is read
-    to the driver to shape the plan.
+    to the driver to shape the plan, after its size is checked.
     """
-    rows = df.dropDuplicates(["integration", "kind", "resource_index"]).orderBy(
-        "integration", "kind", "resource_index"
-    ).collect()
+    rows = config_rows(
+        df.dropDuplicates(["integration", "kind", "resource_index"]).orderBy("integration", "kind", "resource_index")
+    )
     return [
         Mapping(
             integration=r["integration"],
