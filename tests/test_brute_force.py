@@ -140,16 +140,20 @@ def test_explode_items(spark, sf001):
     same(mapping_jobs.explode_items(spark, sf001), want, ["record_seq", "resource_index", "item_pos", "parent", "item"])
 
 
-def test_verify_events(spark, sf001):
-    routes = {r["path"].lower(): r for r in pq.read_table(f"{sf001}/webhook_routes.parquet").to_pylist()}
-    want = []
-    for q in pq.read_table(f"{sf001}/queue_entries.parquet").to_pylist():
-        path = q["webhook_path"]
-        if path is None:
-            continue
-        route = routes.get(path.removesuffix("/").lower())
-        if route is None:
+def routed_entries(folder):
+    """Queue entries of known routes, with their route."""
+    routes = {r["path"].lower(): r for r in pq.read_table(f"{folder}/webhook_routes.parquet").to_pylist()}
+    for q in pq.read_table(f"{folder}/queue_entries.parquet").to_pylist():
+        if q["webhook_path"] is None:
             continue
+        route = routes.get(q["webhook_path"].removesuffix("/").lower())
+        if route is not None:
+            yield q, route
+
+
+def verdicts(folder):
+    """Each routed delivery with its rejection reason: 'signature', 'payload' or None."""
+    for q, route in routed_entries(folder):
         reason = None
         if route["secret"] is not None:
             headers = {}
@@ -164,19 +168,39 @@ def test_verify_events(spark, sf001):
             body = parse_object(q["payload"])
             if body is None or any(f not in body for f in route["required_fields"]):
                 reason = "payload"
-        want.append((q["entry_id"], route["path"], reason is None, reason))
+        yield q, route, reason
+
+
+def test_verify_events(spark, sf001):
+    want = [(q["entry_id"], route["path"], reason is None, reason) for q, route, reason in verdicts(sf001)]
     same(event_jobs.verify_events(spark, sf001), want, ["entry_id", "path", "accepted", "reason"])
 
 
-def routed_entries(folder):
-    """Queue entries of known routes, with their route."""
-    routes = {r["path"].lower(): r for r in pq.read_table(f"{folder}/webhook_routes.parquet").to_pylist()}
-    for q in pq.read_table(f"{folder}/queue_entries.parquet").to_pylist():
-        if q["webhook_path"] is None:
+def test_route_events(spark, sf001):
+    mappings = pq.read_table(f"{sf001}/mappings.parquet").to_pylist()
+    indexes = {}
+    for m in mappings:
+        indexes.setdefault((m["integration"], m["kind"]), set()).add(m["resource_index"])
+    want = []
+    for q, route, reason in verdicts(sf001):
+        if reason is not None:
             continue
-        route = routes.get(q["webhook_path"].removesuffix("/").lower())
-        if route is not None:
-            yield q, route
+        body = parse_object(q["payload"])
+        integration = route["integration"]
+        if integration == "git-sync":
+            kind = body.get("resource") if isinstance(body.get("resource"), str) else None
+        elif integration == "tracker-sync":
+            kind = "issue"
+        elif integration == "oncall-sync":
+            event = body.get("event")
+            event_type = event.get("event_type") if isinstance(event, dict) else None
+            kind = event_type.split(".")[0] if isinstance(event_type, str) and "." in event_type else None
+        else:
+            kind = "cloud_resource"
+        if kind not in route["kinds"]:
+            continue
+        want += [(q["entry_id"], kind, i) for i in sorted(indexes.get((integration, kind), ()))]
+    same(event_jobs.route_events(spark, sf001), want, ["entry_id", "kind", "resource_index"])
 
 
 def test_unwrap_pages(spark, sf001):
@@ -229,3 +253,103 @@ def test_dependency_levels(spark, sf001):
         level += 1
     want = [(b, i, placed.get((b, i))) for b, i in rows]
     same(catalog_jobs.dependency_levels(spark, sf001), want, ["blueprint", "identifier", "level"])
+
+
+def text_of(v):
+    """A JSON value as text the way a ``::string`` cast reads it; None for null or absent."""
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return canonical(v)
+
+
+def falsy(v):
+    """Null, "", 0, false, [] and {}; the text "0" is not falsy."""
+    return v is None or v is False or v in ("", 0, [], {})
+
+
+def selector(kind, index, o):
+    """The shipped mappings' selectors: True, False, or None for an error."""
+    if kind == "repository":
+        archived = o.get("archived")
+        return not (archived if isinstance(archived, bool) else False)
+    if kind == "pull_request" and index == 1:
+        state = text_of(o.get("state"))
+        return None if state is None else state.lower() == "open"
+    if kind == "deployment":
+        return text_of(o.get("environment")) is not None
+    if kind == "issue":
+        fields = o.get("fields")
+        status = fields.get("status") if isinstance(fields, dict) else None
+        name = text_of(status.get("name")) if isinstance(status, dict) else None
+        return None if name is None else name != "Won't Do"
+    if kind == "cloud_resource":
+        t = text_of(o.get("Type"))
+        return None if t is None else t.startswith("Cloud::")
+    if kind == "user":
+        status = text_of(o.get("status"))
+        return None if status is None else status != "DEPROVISIONED"
+    return True
+
+
+def keyed_rows(kind, index, o):
+    """(blueprint, identifier value) of every row a shipped mapping makes from one record."""
+    if kind == "pull_request" and index == 1:
+        wrapper = o.get("reviewRequests")
+        items = wrapper.get("nodes") if isinstance(wrapper, dict) else None
+        if not isinstance(items, list):
+            return []
+        return [("user", item.get("login") if isinstance(item, dict) else None) for item in items]
+    path = {"issue": "key", "cloud_resource": "Identifier", "user": "login"}.get(kind, "id")
+    return [(kind, o.get(path))]
+
+
+def test_event_changes(spark, sf001):
+    mappings = pq.read_table(f"{sf001}/mappings.parquet").to_pylist()
+    indexes = {}
+    for m in mappings:
+        indexes.setdefault((m["integration"], m["kind"]), set()).add(m["resource_index"])
+    ops = {}
+    for q, route, reason in verdicts(sf001):
+        if reason is not None:
+            continue
+        body = parse_object(q["payload"])
+        integration = route["integration"]
+        event = body.get("event") if isinstance(body.get("event"), dict) else {}
+        event_type = text_of(event.get("event_type")) or ""
+        if integration == "git-sync":
+            kind = body.get("resource") if isinstance(body.get("resource"), str) else None
+            data = body.get(kind) if kind else None
+            deleting = text_of(body.get("action")) == "deleted"
+        elif integration == "tracker-sync":
+            kind, data = "issue", body.get("issue")
+            deleting = (text_of(body.get("webhookEvent")) or "").endswith("issue_deleted")
+        elif integration == "oncall-sync":
+            kind = event_type.split(".")[0] if "." in event_type else None
+            data, deleting = event.get("data"), event_type.endswith(".deleted")
+        else:
+            kind, data, deleting = "cloud_resource", body.get("detail"), False
+        if kind not in route["kinds"]:
+            continue
+        items = data if isinstance(data, list) else ([] if data is None else [data])
+        for record in items:
+            if not isinstance(record, dict):
+                continue
+            for index in sorted(indexes.get((integration, kind), ())):
+                passing = selector(kind, index, record)
+                if passing is None:
+                    continue
+                op = ("upsert" if passing else "delete") if not deleting else ("delete" if passing else None)
+                if op is None:
+                    continue
+                for blueprint, value in keyed_rows(kind, index, record):
+                    if falsy(value):
+                        continue
+                    key = (q["entry_id"], blueprint, text_of(value))
+                    if ops.get(key) != "upsert":
+                        ops[key] = op
+    want = [(e, b, i, op) for (e, b, i), op in ops.items()]
+    same(event_jobs.event_changes(spark, sf001), want, ["entry_id", "blueprint", "identifier", "op"])
