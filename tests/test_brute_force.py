@@ -353,3 +353,88 @@ def test_event_changes(spark, sf001):
                         ops[key] = op
     want = [(e, b, i, op) for (e, b, i), op in ops.items()]
     same(event_jobs.event_changes(spark, sf001), want, ["entry_id", "blueprint", "identifier", "op"])
+
+
+def decoded_files(folder):
+    import base64
+
+    for f in pq.read_table(f"{folder}/repo_files.parquet").to_pylist():
+        if f["content"] is None:
+            continue
+        text = f["content"]
+        if (f["encoding"] or "").lower() == "base64":
+            text = base64.b64decode("".join(text.split())).decode("utf-8")
+        yield f, text.replace("\x00", "")
+
+
+def yaml_value(text):
+    """A YAML text read with the safe loader as JSON-ready data, or a marker when it does not parse."""
+    import datetime as dt
+
+    import yaml
+
+    try:
+        value = yaml.safe_load(text)
+        as_json = json.dumps(value, default=lambda v: v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else str(v))
+    except Exception:
+        return NotImplemented
+    return json.loads(as_json, parse_float=number)
+
+
+def test_load_manifests(spark, sf001):
+    import re
+
+    from entityloom.plans import file_jobs
+
+    want = []
+    for f, text in decoded_files(sf001):
+        path = f["path"].lower()
+        if path.endswith(".json"):
+            docs = [text]
+        elif path.endswith((".yml", ".yaml")):
+            docs = [d for d in re.split(r"(?m)^---[ \t]*(?:\r?\n|$)", text) if d.strip(" \t\r\n")]
+        else:
+            continue
+        for i, doc in enumerate(docs):
+            try:
+                value = json.loads(doc, parse_float=number) if path.endswith(".json") else NotImplemented
+            except ValueError:
+                value = NotImplemented
+            if value is NotImplemented:
+                value = yaml_value(doc)
+            parsed = value is not NotImplemented
+            want.append((f["file_id"], i, parsed, canonical(value) if parsed else doc))
+    same(file_jobs.load_manifests(spark, sf001), want, ["file_id", "doc_index", "parsed", "value"])
+
+
+def test_index_front_matter(spark, sf001):
+    import re
+
+    from entityloom.plans import file_jobs
+
+    front_matter = re.compile(r"^---[ \t]*\r?\n(.*?\r?\n)?---[ \t]*(?:\r?\n|$)(.*)$", re.S)
+    want = []
+    for f, text in decoded_files(sf001):
+        if not f["path"].lower().endswith("skill.md"):
+            continue
+        folder = f["path"].rsplit("/", 2)[-2] if f["path"].count("/") >= 1 else ""
+        front, body = {}, text
+        m = front_matter.match(text)
+        if m is not None:
+            header, body = m.group(1) or "", m.group(2)
+            front = yaml_value(header) if header.strip() else {}
+        front = front if isinstance(front, dict) else {}
+        name = front.get("name")
+        description = front.get("description")
+        metadata = front.get("metadata")
+        want.append(
+            (
+                f["file_id"],
+                f["repo"],
+                text_of(name) if name is not None else folder,
+                text_of(description) if description is not None else "",
+                canonical(metadata) if metadata is not None else "{}",
+                body,
+            )
+        )
+    same(file_jobs.index_front_matter(spark, sf001), want, ["file_id", "repo", "name", "description", "metadata", "body"])
