@@ -438,3 +438,89 @@ def test_index_front_matter(spark, sf001):
             )
         )
     same(file_jobs.index_front_matter(spark, sf001), want, ["file_id", "repo", "name", "description", "metadata", "body"])
+
+
+def normalized(path):
+    parts = []
+    for seg in path.split("/"):
+        if seg in ("", "."):
+            continue
+        if seg == "..":
+            parts = parts[:-1]
+        else:
+            parts.append(seg)
+    return "/".join(parts)
+
+
+def test_resolve_file_refs(spark, sf001):
+    from entityloom.plans import file_jobs
+
+    files = {(f["repo"], f["branch"], f["path"]): text for f, text in decoded_files(sf001)}
+    want = []
+    for f, text in decoded_files(sf001):
+        if not f["path"].endswith("app.json"):
+            continue
+        config = parse_object(text)
+        if config is None:
+            continue
+        base = f["path"].rsplit("/", 1)[0] if "/" in f["path"] else ""
+        for key, value in list(config.items()):
+            if isinstance(value, str) and value.startswith("file://"):
+                target = files.get((f["repo"], f["branch"], normalized(base + "/" + value[len("file://"):])))
+                if target is None:
+                    config[key] = ""
+                else:
+                    try:
+                        config[key] = parse(target)
+                    except (RepeatedKey, ValueError):
+                        config[key] = target
+        want.append((f["file_id"], canonical(config)))
+    same(file_jobs.resolve_file_refs(spark, sf001), want, ["file_id", "resolved"])
+
+
+def test_consolidate_by_priority(spark, sf001):
+    import re
+
+    from entityloom.plans import file_jobs
+
+    groups = {}
+    for f, text in decoded_files(sf001):
+        m = re.fullmatch(r"services/([^/]+)/(catalog\.yml|package\.json)", f["path"])
+        if m is None:
+            continue
+        g = groups.setdefault((f["repo"], f["branch"], m.group(1)), {})
+        if m.group(2) == "catalog.yml":
+            docs = [d for d in re.split(r"(?m)^---[ \t]*(?:\r?\n|$)", text) if d.strip(" \t\r\n")]
+            value = yaml_value(docs[0]) if docs else NotImplemented
+            g["catalog"] = value
+        else:
+            try:
+                g["package"] = parse(text)
+            except (RepeatedKey, ValueError):
+                g["package"] = NotImplemented
+
+    def usable(v):
+        return v is not None and not (isinstance(v, str) and v.strip() == "")
+
+    want = []
+    for (repo, branch, folder), g in groups.items():
+        cat = g.get("catalog", NotImplemented)
+        pkg = g.get("package", NotImplemented)
+        cat = cat if isinstance(cat, dict) else {}
+        pkg = pkg if isinstance(pkg, dict) else {}
+        names = [cat.get("identifier"), pkg.get("name")]
+        props = cat.get("properties") if isinstance(cat.get("properties"), dict) else {}
+        name = next((text_of(n) for n in names if usable(n)), folder)
+        language = text_of(props.get("language")) if usable(props.get("language")) else None
+        want.append(
+            (
+                repo, branch, folder, name, language,
+                g.get("catalog", NotImplemented) is not NotImplemented,
+                g.get("package", NotImplemented) is not NotImplemented,
+            )
+        )
+    same(
+        file_jobs.consolidate_by_priority(spark, sf001),
+        want,
+        ["repo", "branch", "folder", "name", "language", "has_catalog", "has_package"],
+    )
