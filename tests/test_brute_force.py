@@ -524,3 +524,84 @@ def test_consolidate_by_priority(spark, sf001):
         want,
         ["repo", "branch", "folder", "name", "language", "has_catalog", "has_package"],
     )
+
+
+def incoming_entities(spark, folder):
+    """The mapped entities, one per key: the greatest (resource_index, record_seq, item_pos) wins."""
+    best = {}
+    for r in mapping_jobs.map_entities(spark, folder).collect():
+        key = (r.blueprint, r.identifier)
+        rank = (r.resource_index, r.record_seq, r.item_pos)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    return {k: v[1] for k, v in best.items()}
+
+
+def stored_catalog(folder):
+    return {(r["blueprint"], r["identifier"]): r for r in pq.read_table(f"{folder}/catalog_entities.parquet").to_pylist()}
+
+
+def stored_relations(row):
+    out = {}
+    for rel in row["relations"] or []:
+        out[rel["name"]] = list(rel["targets"] or [])
+    return out
+
+
+def as_targets(value):
+    if value is None:
+        return []
+    return [text_of(v) for v in value] if isinstance(value, list) else [text_of(value)]
+
+
+def test_changed_entities(spark, sf001):
+    from entityloom.plans import catalog_jobs
+
+    catalog = stored_catalog(sf001)
+    want = []
+    for key, r in incoming_entities(spark, sf001).items():
+        c = catalog.get(key)
+        if c is None:
+            want.append((*key, "new"))
+            continue
+        props, stored = parse(r.properties), parse(c["properties"]) or {}
+        rels, stored_rels = parse(r.relations), stored_relations(c)
+        same_entity = (
+            r.title == c["title"]
+            and sorted(set(r.team or [])) == sorted(set(c["team"] or []))
+            and all(k in stored and canonical(v) == canonical(stored[k]) for k, v in props.items())
+            and all(k in stored_rels and as_targets(v) == stored_rels[k] for k, v in rels.items())
+        )
+        if not same_entity:
+            want.append((*key, "changed"))
+    same(catalog_jobs.changed_entities(spark, sf001), want, ["blueprint", "identifier", "change"])
+
+
+def test_upsert_entities(spark, sf001):
+    from entityloom.plans import catalog_jobs
+
+    source = {r["record_seq"]: (r["integration"], r["kind"]) for r in records(sf001)}
+    mappings = {
+        (m["integration"], m["kind"], m["resource_index"]): m for m in pq.read_table(f"{sf001}/mappings.parquet").to_pylist()
+    }
+    catalog = stored_catalog(sf001)
+    want = {}
+    for key, c in catalog.items():
+        want[key] = (*key, c["title"], list(c["team"] or []), canonical(parse(c["properties"]) or {}),
+                     canonical(stored_relations(c)), c["owner"], c["is_stub"])
+    for key, r in incoming_entities(spark, sf001).items():
+        integration, kind = source[r.record_seq]
+        m = mappings[(integration, kind, r.resource_index)]
+        c = catalog.get(key)
+        title = r.title if m["title"] is not None else (c["title"] if c else None)
+        team = list(r.team or []) if m["team"] is not None else list((c["team"] if c else None) or [])
+        props = (parse(c["properties"]) or {}) if c else {}
+        props.update(parse(r.properties))
+        rels = stored_relations(c) if c else {}
+        rels.update({k: as_targets(v) for k, v in parse(r.relations).items()})
+        want[key] = (*key, title, team, canonical(props), canonical(rels), integration, False)
+    same(
+        catalog_jobs.upsert_entities(spark, sf001),
+        list(want.values()),
+        ["blueprint", "identifier", "title", "team", "properties", "relations", "owner", "is_stub"],
+    )
