@@ -605,3 +605,56 @@ def test_upsert_entities(spark, sf001):
         list(want.values()),
         ["blueprint", "identifier", "title", "team", "properties", "relations", "owner", "is_stub"],
     )
+
+
+def test_sync_metrics(spark, sf001):
+    import datetime as dt
+
+    from entityloom.plans import sync_jobs
+
+    mappings = pq.read_table(f"{sf001}/mappings.parquet").to_pylist()
+    counts = {}
+    produced = {}
+    for m in mappings:
+        key = (m["integration"], m["kind"], m["resource_index"])
+        c = counts.setdefault(key, dict(extracted=0, failed=0, filtered=0, transformed=0, invalid=0, loaded=set()))
+        for r in records(sf001, m["kind"]):
+            if r["integration"] != m["integration"]:
+                continue
+            c["extracted"] += 1
+            o = parse_object(r["payload"])
+            passing = None if o is None else selector(m["kind"], m["resource_index"], o)
+            if passing is None:
+                c["failed"] += 1
+            elif not passing:
+                c["filtered"] += 1
+            else:
+                for blueprint, value in keyed_rows(m["kind"], m["resource_index"], o):
+                    if falsy(value):
+                        c["invalid"] += 1
+                    else:
+                        c["transformed"] += 1
+                        c["loaded"].add((blueprint, text_of(value)))
+                        produced.setdefault(m["integration"], set()).add((blueprint, text_of(value)))
+    run_start = dt.datetime(2026, 6, 29)
+    owned = {}
+    for key, row in stored_catalog(sf001).items():
+        if row["updated_at"] < run_start:
+            owned.setdefault(row["owner"], set()).add(key)
+    want = []
+    for (integration, kind, index), c in counts.items():
+        mine = owned.get(integration, set())
+        stale = mine - produced.get(integration, set())
+        failed = sum(v["failed"] for k, v in counts.items() if k[0] == integration)
+        gate = failed == 0 and len(stale) <= 0.9 * len(mine)
+        deleted = len({k for k in stale if k[0] == kind}) if gate else 0
+        want.append(
+            (integration, kind, index, c["extracted"], c["failed"], c["filtered"], c["transformed"], c["invalid"],
+             len(c["loaded"]), deleted, c["failed"] == 0)
+        )
+    same(
+        sync_jobs.sync_metrics(spark, sf001),
+        want,
+        ["integration", "kind", "resource_index", "extracted", "failed", "filtered", "transformed", "invalid", "loaded",
+         "deleted", "success"],
+    )
