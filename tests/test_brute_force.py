@@ -658,3 +658,73 @@ def test_sync_metrics(spark, sf001):
         ["integration", "kind", "resource_index", "extracted", "failed", "filtered", "transformed", "invalid", "loaded",
          "deleted", "success"],
     )
+
+
+def path_value(value, path):
+    for part in path.split("."):
+        if not isinstance(value, dict):
+            return None
+        value = value.get(part)
+    return value
+
+
+def null_field(text, record, item):
+    """Whether a shipped mapping expression comes out null: SQL null, JSON null or a missing path."""
+    import re
+
+    t = text.strip()
+    if t.startswith("'") or t.startswith("array(") or t.endswith("IS NOT NULL") or t == "true":
+        return False
+    refs = re.findall(r"\b(raw|item):([A-Za-z_][\w.]*)", t)
+    values = [path_value(record if src == "raw" else item, p) for src, p in refs]
+    if any(v is None for v in values):
+        return True
+    if t.startswith("element_at("):
+        last = values[0][-1] if values[0] else None
+        return not isinstance(last, dict) or last.get("state") is None
+    return False
+
+
+def test_mapping_report(spark, sf001):
+    from entityloom.plans import sync_jobs
+
+    required = {
+        (b["blueprint"], p["name"])
+        for b in pq.read_table(f"{sf001}/blueprints.parquet").to_pylist()
+        for p in b["properties"]
+        if p["required"]
+    }
+    want = []
+    for m in pq.read_table(f"{sf001}/mappings.parquet").to_pylist():
+        fields = [("identifier", m["identifier"]), ("blueprint", m["blueprint_expr"])]
+        fields += [(f, m[f]) for f in ("title", "icon", "team") if m[f] is not None]
+        fields += [(f"properties.{p['name']}", p["expr"]) for p in m["properties"]]
+        fields += [(f"relations.{p['name']}", p["expr"]) for p in m["relations"]]
+        nulls, invalid = {}, 0
+        for r in records(sf001, m["kind"]):
+            o = parse_object(r["payload"])
+            if r["integration"] != m["integration"] or o is None or not selector(m["kind"], m["resource_index"], o):
+                continue
+            if m["items_to_parse"]:
+                wrapper = o.get("reviewRequests")
+                items = wrapper.get("nodes") if isinstance(wrapper, dict) else None
+                rows = [(o, i) for i in items] if isinstance(items, list) else []
+            else:
+                rows = [(o, None)]
+            for record, item in rows:
+                for name, text in fields:
+                    if null_field(text, record, item):
+                        nulls[name] = nulls.get(name, 0) + 1
+            invalid += sum(1 for _, v in keyed_rows(m["kind"], m["resource_index"], o) if falsy(v))
+        blueprint = m["blueprint_expr"].strip("'")
+        for name, text in fields:
+            if name in nulls:
+                prop = name.split(".", 1)[1] if name.startswith("properties.") else None
+                error = name in ("identifier", "blueprint") or (blueprint, prop) in required
+                want.append((m["integration"], m["kind"], m["resource_index"], name, text,
+                             "ERROR" if error else "WARNING", nulls[name], invalid))
+    same(
+        sync_jobs.mapping_report(spark, sf001),
+        want,
+        ["integration", "kind", "resource_index", "field", "expression", "level", "null_rows", "invalid_rows"],
+    )
