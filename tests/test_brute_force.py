@@ -728,3 +728,113 @@ def test_mapping_report(spark, sf001):
         want,
         ["integration", "kind", "resource_index", "field", "expression", "level", "null_rows", "invalid_rows"],
     )
+
+
+MISSING = object()
+
+
+def lookup(value, path):
+    """The JSON value at a dotted path; MISSING when a step is absent (a JSON null is None)."""
+    for part in path.split("."):
+        if not isinstance(value, dict) or part not in value:
+            return MISSING
+        value = value[part]
+    return value
+
+
+def evaluate(text, record, item):
+    """Value of one shipped mapping expression, as Spark computes it; None is SQL NULL."""
+    import re
+
+    t = text.strip()
+
+    def at(ref):
+        src, path = ref.split(":", 1)
+        v = lookup(record if src == "raw" else item, path)
+        return None if v is MISSING else v
+
+    if t.startswith("'"):
+        return t.strip("'")
+    if t == "true":
+        return True
+    m = re.fullmatch(r"(raw|item):([\w.]+)::(string|boolean|bigint)", t)
+    if m:
+        v = at(f"{m.group(1)}:{m.group(2)}")
+        if v is None:
+            return None
+        return {"string": text_of, "boolean": bool, "bigint": int}[m.group(3)](v)
+    m = re.fullmatch(r"lower\((raw:[\w.]+)::string\)", t)
+    if m:
+        v = at(m.group(1))
+        return None if v is None else text_of(v).lower()
+    m = re.fullmatch(r"transform\(cast\((raw:[\w.]+) AS array<variant>\), (\w) -> \2:(\w+)::string\)", t)
+    if m:
+        v = at(m.group(1))
+        return None if v is None else [text_of(x.get(m.group(3)) if isinstance(x, dict) else None) for x in v]
+    m = re.fullmatch(r"element_at\((.*), -1\)", t)
+    if m:
+        v = evaluate(m.group(1), record, item)
+        return None if not v else v[-1]
+    m = re.fullmatch(r"cast\((raw:[\w.]+) AS array<string>\)", t)
+    if m:
+        v = at(m.group(1))
+        return None if v is None else [text_of(x) for x in v]
+    m = re.fullmatch(r"size\(cast\((raw:[\w.]+) AS array<variant>\)\)", t)
+    if m:
+        v = at(m.group(1))
+        return None if v is None else len(v)
+    m = re.fullmatch(r"array\((.*)\)", t)
+    if m:
+        return [evaluate(m.group(1), record, item)]
+    m = re.fullmatch(r"(raw:[\w.]+) IS NOT NULL", t)
+    if m:
+        src, path = m.group(1).split(":", 1)
+        return lookup(record, path) is not MISSING
+    if " || " in t:
+        parts = [evaluate(p, record, item) for p in t.split(" || ")]
+        return None if any(p is None for p in parts) else "".join(parts)
+    m = re.fullmatch(r"raw:([\w.]+)", t)
+    if m:
+        v = lookup(record, m.group(1))
+        return None if v is MISSING else v
+    raise AssertionError(f"no Python version of {t}")
+
+
+def test_map_entities(spark, sf001):
+    want = []
+    for m in pq.read_table(f"{sf001}/mappings.parquet").to_pylist():
+        for r in records(sf001, m["kind"]):
+            o = parse_object(r["payload"])
+            if r["integration"] != m["integration"] or o is None or not selector(m["kind"], m["resource_index"], o):
+                continue
+            if m["items_to_parse"]:
+                wrapper = o.get("reviewRequests")
+                items = wrapper.get("nodes") if isinstance(wrapper, dict) else None
+                rows = list(enumerate(items)) if isinstance(items, list) else []
+            else:
+                rows = [(0, None)]
+            keys = keyed_rows(m["kind"], m["resource_index"], o)
+            for (pos, item), (blueprint, value) in zip(rows, keys):
+                if falsy(value):
+                    continue
+                team = evaluate(m["team"], o, item) if m["team"] is not None else None
+
+                def rel(v):
+                    return [None if x is None else text_of(x) for x in v] if isinstance(v, list) else v
+
+                want.append(
+                    (
+                        r["record_seq"], m["resource_index"], pos, blueprint, text_of(value),
+                        evaluate(m["title"], o, item),
+                        evaluate(m["icon"], o, item) if m["icon"] is not None else None,
+                        team,
+                        canonical({p["name"]: evaluate(p["expr"], o, item) for p in m["properties"]}),
+                        canonical({p["name"]: rel(evaluate(p["expr"], o, item)) for p in m["relations"]}),
+                    )
+                )
+    same(
+        mapping_jobs.map_entities(spark, sf001),
+        want,
+        ["record_seq", "resource_index", "item_pos", "blueprint", "identifier", "title", "icon", "team", "properties",
+         "relations"],
+    )
