@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .catalog import KEY
+from .catalog import KEY, incoming_relations
 from ..session import cut
 from .config import small
 
@@ -257,3 +257,28 @@ def flatten_tree(
     for level in levels[1:]:
         out = out.unionByName(level)
     return out
+
+
+def protected(doomed: DataFrame, kept: DataFrame, incoming: DataFrame, blueprints: DataFrame) -> DataFrame:
+    """Each key due for deletion with ``spared``: whether a kept catalog row or an incoming entity points at it.
+
+    One hop through the relations the source's blueprint declares, matched on
+    the declared target blueprint and the identifier. ``kept`` holds stored
+    catalog rows, ``incoming`` mapped entities with ``rels`` (a VARIANT object).
+    """
+    decl = declared_relations(blueprints).withColumnRenamed("blueprint", "src_blueprint")
+    stored = relation_edges(kept, blueprints).select("dst_blueprint", "dst_identifier")
+    sent = (
+        incoming.select(
+            F.col("blueprint").alias("src_blueprint"), F.explode(incoming_relations("rels")).alias("relation", "targets")
+        )
+        .join(F.broadcast(decl), ["src_blueprint", "relation"])
+        .select("dst_blueprint", F.explode("targets").alias("dst_identifier"))
+    )
+    pointed = (
+        stored.unionByName(sent)
+        .select(F.col("dst_blueprint").alias("blueprint"), F.col("dst_identifier").alias("identifier"))
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    return doomed.select(*KEY).join(pointed, KEY, "left").select(*KEY, F.coalesce("_hit", F.lit(False)).alias("spared"))

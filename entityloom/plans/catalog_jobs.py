@@ -64,21 +64,8 @@ def protect_related(spark: SparkSession, folder: str) -> DataFrame:
     stale, gate = _stale_with_gate(spark, folder)
     doomed = stale.select(*cat.KEY) if gate else stale.select(*cat.KEY).limit(0)
     catalog = common.catalog(spark, folder)
-    blueprints = common.blueprints(spark, folder)
-    kept_catalog = catalog.join(doomed, cat.KEY, "left_anti")
-    decl = graph.declared_relations(blueprints)
-    kept_edges = graph.relation_edges(kept_catalog, blueprints).select("dst_blueprint", "dst_identifier")
-    inc = common.incoming(spark, folder).select(
-        F.col("blueprint").alias("src_blueprint"), F.explode(cat.incoming_relations("rels")).alias("relation", "targets")
-    )
-    inc_edges = (
-        inc.join(F.broadcast(decl.withColumnRenamed("blueprint", "src_blueprint")), ["src_blueprint", "relation"])
-        .select("dst_blueprint", F.explode("targets").alias("dst_identifier"))
-    )
-    pointed = kept_edges.unionByName(inc_edges).select(
-        F.col("dst_blueprint").alias("blueprint"), F.col("dst_identifier").alias("identifier"), F.lit(True).alias("_hit")
-    ).distinct()
-    return doomed.join(pointed, cat.KEY, "left").select(*cat.KEY, F.coalesce("_hit", F.lit(False)).alias("spared"))
+    kept = catalog.join(doomed, cat.KEY, "left_anti")
+    return graph.protected(doomed, kept, common.incoming(spark, folder), common.blueprints(spark, folder))
 
 
 def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:

@@ -285,3 +285,29 @@ def test_flatten_tree_prunes_or_skips(spark):
         want = sorted(python_flatten(tree, lambda n: n["t"] == "area", prune))
         assert got == want
         assert all('"children"' not in r.t for r in out.select(F.to_json("tree").alias("t")).collect())
+
+
+def test_protection_follows_declared_relations_one_hop(spark):
+    blueprints = spark.createDataFrame(
+        [("svc", [("owner", "team", False, False)]), ("team", [])],
+        "blueprint string, relations array<struct<name:string,target:string,many:boolean,required:boolean>>",
+    )
+    kept = catalog(
+        spark,
+        [
+            ("svc", "s1", "S", [], "{}", [("owner", ["t1"])]),
+            ("svc", "s2", "S", [], "{}", [("undeclared", ["t2"])]),
+        ],
+    )
+    incoming_rows = incoming(spark, [("svc", "s3", "S", [], "{}", '{"owner": ["t3"]}')])
+    doomed = spark.createDataFrame(
+        [("team", "t1"), ("team", "t2"), ("team", "t3"), ("svc", "t1"), ("team", "t4")], "blueprint string, identifier string"
+    )
+    got = {(r.blueprint, r.identifier): r.spared for r in graph.protected(doomed, kept, incoming_rows, blueprints).collect()}
+    assert got == {
+        ("team", "t1"): True,  # a kept row points at it
+        ("team", "t2"): False,  # only through a relation the blueprint does not declare
+        ("team", "t3"): True,  # an incoming entity points at it
+        ("svc", "t1"): False,  # same identifier, other blueprint
+        ("team", "t4"): False,
+    }
