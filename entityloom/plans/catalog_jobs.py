@@ -41,6 +41,19 @@ def stub_missing(spark: SparkSession, folder: str) -> DataFrame:
     return graph.missing_targets(edges, catalog, create=True)
 
 
+def rejected_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Relation targets missing from the catalog, one row per referring entity, for runs that do not create stubs.
+
+    Such a run refuses the referring rows instead of creating bare targets;
+    this is the list it reports.
+    """
+    catalog = common.catalog(spark, folder)
+    edges = graph.relation_edges(catalog, common.blueprints(spark, folder))
+    return graph.missing_targets(edges, catalog, create=False).select(
+        "src_blueprint", "src_identifier", F.col("blueprint").alias("dst_blueprint"), F.col("identifier").alias("dst_identifier")
+    )
+
+
 def _stale_with_gate(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
     ms = common.mappings(spark, folder)
     recs = common.records(spark, folder)
