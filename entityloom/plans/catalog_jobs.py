@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import jsonx
-from ..functions.timex import ts_lit
 from ..operators import catalog as cat
 from ..operators import checks, graph
 from ..operators import mapping as mp
