@@ -10,6 +10,7 @@ import hmac
 import json
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from entityloom.plans import event_jobs, mapping_jobs, record_jobs
 
@@ -838,3 +839,18 @@ def test_map_entities(spark, sf001):
         ["record_seq", "resource_index", "item_pos", "blueprint", "identifier", "title", "icon", "team", "properties",
          "relations"],
     )
+
+
+def test_text_masking_matches_python_regex(spark, sf001):
+    """Free text is masked in the JVM; Python's re with the same patterns must give the same text."""
+    import re
+
+    from entityloom.operators import secrets
+
+    pattern = re.compile(secrets.combined_pattern())
+    texts = [(f["file_id"], text) for f, text in decoded_files(sf001) if not f["path"].lower().endswith(".json")]
+    df = spark.createDataFrame(texts, "id bigint, text string")
+    got = {r.id: r.masked for r in df.select("id", secrets.mask_text(F.col("text")).alias("masked")).collect()}
+    want = {i: pattern.sub(lambda m: m.group(0)[: secrets.KEEP] + secrets.MARK, t) for i, t in texts}
+    assert got == want
+    assert any(got[i] != t for i, t in texts)  # the sample files do hold secrets
