@@ -74,7 +74,7 @@ def stale_entities(spark: SparkSession, folder: str) -> DataFrame:
 def protect_related(spark: SparkSession, folder: str) -> DataFrame:
     """Stale rows due for deletion, spared when a kept entity points at them (one hop)."""
     stale, gate = _stale_with_gate(spark, folder)
-    doomed = stale.select(*cat.KEY) if gate else stale.select(*cat.KEY).limit(0)
+    doomed = stale.select(*cat.KEY) if gate else stale.select(*cat.KEY).filter(F.lit(False))
     catalog = common.catalog(spark, folder)
     kept = catalog.join(doomed, cat.KEY, "left_anti")
     return graph.protected(doomed, kept, common.incoming(spark, folder), common.blueprints(spark, folder))
