@@ -9,6 +9,17 @@ from ..sources.tables import table_path
 from .packing import pack_documents
 from .simhash import near_duplicate_groups
 from .tokens import tokenizer_path
+from .url_rules import filter_pages
+from .vptree import nearest
+
+# Host, path and verdict of the rules that decide which pages a crawl may use.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +35,15 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of 1024 tokens."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), capacity=1024)
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The deciding rule and verdict for the URL of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_pages(_table(spark, folder, "pages"), rules)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every vector whose id is divisible by 100."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10, factor=1.0)
