@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir
 from ..sources.tables import table_path
 from .packing import pack_documents
 from .simhash import near_duplicate_groups
+from .token_store import read_tokens, write_tokens
 from .tokens import tokenizer_path
 from .url_rules import filter_pages
 from .vptree import nearest
@@ -47,3 +49,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every vector whose id is divisible by 100."""
     vectors = _table(spark, folder, "embeddings")
     return nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10, factor=1.0)
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to a new compressed store and read back where each one's ids stand."""
+    path = run_dir(spark, "token_store")
+    write_tokens(_table(spark, folder, "documents"), path, tokenizer_path("word_bpe_49k.json"), vocabulary=49_408)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
