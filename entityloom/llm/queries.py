@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import table_path
+from .language import fit_language_model, language
 from .packing import pack_documents
 from .simhash import near_duplicate_groups
 from .token_store import read_tokens, write_tokens
 from .tokens import tokenizer_path
+from .toxicity import fit_toxicity_model
 from .url_rules import filter_pages
 from .vptree import nearest
 
@@ -58,3 +60,38 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read_tokens(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def held_out(key: str = "doc_id"):
+    """Whether a document is kept from training: one in five, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str):
+    """Toxicity learned from the labelled documents that are not held out."""
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out())
+    return fit_toxicity_model(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def language_model(spark: SparkSession, folder: str):
+    """Languages learned from the documents that are not held out."""
+    return fit_language_model(_table(spark, folder, "documents").filter(~held_out()))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, folder).score(docs)
+    return scored.select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    told = language(F.col("text"), language_model(spark, folder))
+    return (
+        _table(spark, folder, "documents")
+        .select("doc_id", told.alias("told"))
+        .select("doc_id", held_out().alias("held_out"), F.col("told.lang").alias("lang_pred"), "told.score")
+    )
