@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import run_dir
 from ..sources.tables import table_path
 from .language import fit_language_model, language
+from .mixing import document_rates
 from .packing import pack_documents
 from .simhash import near_duplicate_groups
 from .token_store import read_tokens, write_tokens
@@ -95,3 +96,20 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", told.alias("told"))
         .select("doc_id", held_out().alias("held_out"), F.col("told.lang").alias("lang_pred"), "told.score")
     )
+
+
+# Wanted shares of the corpus's words by the quality that the labels tell.
+QUALITY_TARGETS = {"good": 0.95, "poor": 0.05}
+
+
+def quality_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled documents' domains: good or poor text."""
+    return _table(spark, folder, "labels").select(
+        "doc_id", F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain")
+    )
+
+
+def mix_to_quality_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """How often every document is used so that good and poor text come in the wanted shares."""
+    rates = document_rates(_table(spark, folder, "documents"), quality_domains(spark, folder), QUALITY_TARGETS)
+    return rates.drop("text_hash")
