@@ -7,7 +7,7 @@ a passage keeps its anchors wherever it stands, and anchors of two texts can be
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 K, S = 5, 2
@@ -24,31 +24,37 @@ def text_words(text: Column) -> Column:
     return F.when(text.rlike(f"[{_UNSPACED}]"), single).otherwise(F.split(text, r"\s+"))
 
 
-def with_anchors(docs: DataFrame, text: str, positions: str, anchors: str) -> DataFrame:
-    """``docs`` plus two arrays for ``text``: where anchors start (words, from 1) and their hashes.
+def _let(value: Column, body) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it and wherever filters move it."""
+    return F.transform(F.array(value), body)[0]
 
-    A text of fewer than K words is one anchor as a whole, also when it is null or empty. The names of the new columns
-    must be free.
+
+def anchors_of(text: str | Column) -> Column:
+    """The anchors of a text: an array of ``position`` (in words, from 1) and ``value`` (a hash).
+
+    A text of fewer than K words is one anchor as a whole, also when it is null or empty.
     """
-    inner = K - S + 1
+    text = F.col(text) if isinstance(text, str) else text
+    last = K - S
     at = lambda array, i, n: F.get(array, i + F.lit(n - 1))
-    edge = lambda i: F.least(*[at("_inner", i, n) for n in range(inner)])
-    step = docs.withColumn("_words", F.transform(text_words(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)))
-    step = step.withColumn("_inner", F.zip_with("_words", F.slice("_words", S, F.greatest(F.size("_words"), F.lit(1))), lambda a, b: F.xxhash64(a, b)))
-    starts = F.when(F.size("_words") >= K, F.sequence(F.lit(1), F.size("_words") - K + 1)).otherwise(F.array().cast("array<int>"))
-    step = step.withColumn(positions, F.filter(starts, lambda i: edge(i).isin(at("_inner", i, 0), at("_inner", i, inner - 1))))
-    mers = F.transform(positions, lambda i: F.xxhash64(at("_inner", i, 0), at("_inner", i, S), at("_words", i, K - 1)))
-    short = F.size("_words") < K
-    return (
-        step.withColumn(anchors, F.when(short, F.array(F.xxhash64("_words"))).otherwise(mers))
-        .withColumn(positions, F.when(short, F.array(F.lit(1))).otherwise(F.col(positions)))
-        .drop("_words", "_inner")
-    )
 
+    def chosen(words: Column, inner: Column) -> Column:
+        edge = lambda i: F.least(*[at(inner, i, n) for n in range(last + 1)]).isin(at(inner, i, 0), at(inner, i, last))
+        value = lambda i: F.xxhash64(at(inner, i, 0), at(inner, i, S), at(words, i, K - 1))
+        starts = F.filter(F.sequence(F.lit(1), F.size(words) - K + 1), edge)
+        return F.transform(starts, lambda i: F.struct(i.alias("position"), value(i).alias("value")))
+
+    def found(words: Column) -> Column:
+        whole = F.array(F.struct(F.lit(1).alias("position"), F.xxhash64(words).alias("value")))
+        inner = F.zip_with(words, F.slice(words, S, F.size(words)), lambda a, b: F.xxhash64(a, b))
+        return F.when(F.size(words) < K, whole).otherwise(_let(inner, lambda i: chosen(words, i)))
+
+    return _let(F.transform(text_words(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)), found)
 
-def sketch(anchors: str | Column, size: int = SKETCH) -> Column:
-    """The ``size`` smallest distinct anchors as 32-bit numbers: equal for equal texts, alike for similar ones."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda a: F.shiftright(a, 32).cast("int")))), 1, size)
+
+def sketch(text: str | Column, size: int = SKETCH) -> Column:
+    """The ``size`` smallest distinct anchors of a whole text as 32-bit numbers: equal for equal texts, alike for similar ones."""
+    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors_of(text), lambda a: F.shiftright(a["value"], 32).cast("int")))), 1, size)
 
 
 def likeness(a: str | Column, b: str | Column, size: int = SKETCH) -> Column:
@@ -60,8 +66,3 @@ def likeness(a: str | Column, b: str | Column, size: int = SKETCH) -> Column:
 def sketch_text(values: str | Column) -> Column:
     """A sketch as one string, eight hex digits for each number."""
     return F.array_join(F.transform(values, lambda v: F.lower(F.lpad(F.hex(v.bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))), 8, "0"))), "")
-
-
-def with_sketch(docs: DataFrame, text: str, name: str, size: int = SKETCH) -> DataFrame:
-    """``docs`` plus the sketch of ``text`` as column ``name``, from the whole text."""
-    return with_anchors(docs, text, "_positions", "_anchors").withColumn(name, sketch("_anchors", size)).drop("_positions", "_anchors")

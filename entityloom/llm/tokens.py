@@ -14,14 +14,32 @@ import zlib
 import numpy as np
 
 # Characters that the tokenizers' split patterns treat as white space (Unicode White_Space).
-WHITE = "\t-\r \x85\xa0  -     　"
-WORDS = re.compile(f"[^{WHITE}]+")
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED_WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
+# Bytes in whose presence a text may hold white space other than single spaces and line ends inside words.
+IRREGULAR = [b"  ", b" \n", b"\n ", b"\t", b"\v", b"\f", b"\r", b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80"]
+# A byte that no text in UTF-8 holds.
+NO_SPACE = b"\xff"
 
 # Bytes of words and ids that one worker remembers before the words not seen lately go.
 CACHE_BYTES = 24_000_000
 
 
+def lower_words(text: str) -> list[bytes]:
+    """Words between white space with A-Z in lower case, for vocabularies that know neither white space nor case."""
+    return text.encode().lower().split()
+
+
+def spaced_words(text: str) -> list[bytes]:
+    """Words without the space before them; what has none before it, white space too, is marked by NO_SPACE."""
+    raw = text.encode()
+    if any(x in raw for x in IRREGULAR):
+        return [w[1:].encode() if w[0] == " " and len(w) > 1 and not w.isspace() else NO_SPACE + w.encode() for w in SPACED_WORDS.findall(text)]
+    words = raw.split(b" ")
+    words[0] = NO_SPACE + words[0]
+    return words
+
+
 class WordEncoder:
     """Encodes texts as little-endian 32-bit ids with the tokenizer in ``path``.
 
@@ -35,45 +53,58 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.split = (SPACED_WORDS if spaced else WORDS).findall
+        self.split, self.spaced = (spaced_words if spaced else lower_words), spaced
         self.end = np.uint32(end_id).tobytes()
         self.half = cache_bytes // 2
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
+        self.new: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
         self.used = 0
 
     def encode(self, text: str | None) -> bytes:
         words = self.split(text or "")
-        try:
-            return b"".join(map(self.new.__getitem__, words)) + self.end
-        except KeyError:
-            self._learn({w for w in words if w not in self.new})
-        ids = b"".join(map(self.new.__getitem__, words)) + self.end
-        if self.used > self.half:
-            self.old, self.new, self.used = self.new, {}, 0
-        return ids
-
-    def _learn(self, words: set[str]) -> None:
+        parts = list(map(self.new.get, words))
+        if None in parts:
+            missing = [i for i, ids in enumerate(parts) if ids is None]
+            self._learn({words[i] for i in missing})
+            for i in missing:
+                parts[i] = self.new[words[i]]
+            if self.used > self.half:
+                self.old, self.new, self.used = self.new, {}, 0
+        parts.append(self.end)
+        return b"".join(parts)
+
+    def _learn(self, words: set[bytes]) -> None:
+        # Letters and the point or comma behind them are encoded apart, so such a word follows from its stem.
+        ended = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha() and w not in self.old]
+        if ended:
+            marks = {(NO_SPACE if self.spaced else b"") + w[-1:] for w in ended}
+            self._learn({w for w in marks.union(w[:-1] for w in ended) if w not in self.new})
+            for word in ended:
+                self._keep(word, self.new[word[:-1]] + self.new[(NO_SPACE if self.spaced else b"") + word[-1:]])
+            words = words.difference(ended)
         unknown = []
         for word in words:
             ids = self.old.get(word)
             if ids is None:
                 unknown.append(word)
             else:
-                self.new[word] = ids
-                self.used += len(word) + len(ids)
+                self._keep(word, ids)
         if not unknown:
             return
-        coded = self.tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
+        texts = [w[1:].decode() if w[:1] == NO_SPACE else " " * self.spaced + w.decode() for w in unknown]
+        coded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, dtype="<u4").tobytes()
         owner = np.array(coded.word_ids, dtype=np.int64)
         ends = (np.searchsorted(owner, np.arange(len(unknown)), side="right") * 4).tolist()
         start = 0
         for word, end in zip(unknown, ends):
-            self.new[word] = ids[start:end]
-            self.used += len(word) + end - start
+            self._keep(word, ids[start:end])
             start = end
 
+    def _keep(self, word: bytes, ids: bytes) -> None:
+        self.new[word] = ids
+        self.used += len(word) + len(ids)
+
 
 _encoders: dict[tuple, WordEncoder] = {}
 
