@@ -31,9 +31,42 @@ ENTITY_FIELDS = ("blueprint", "identifier", "title", "icon", "team", "properties
 Expr = str | Column
 
 
+_QUOTED = re.compile(r"'(?:[^'\\]|''|\\.)*'")
+_STRICT = re.compile(r"(?i)\b(cast|element_at)(?=\s*\()")
+_TYPE = re.compile(r"\s*\w+(?:<\w+(?:<\w+>)?>|\([\d,\s]*\))?")
+
+
+def lenient(text: str) -> str:
+    """An expression whose casts and array look-ups give NULL where they would fail on a dirty value.
+
+    ``a::type`` and ``cast`` become ``try_cast``, ``element_at`` becomes ``try_element_at``; quoted text stays as it is.
+    """
+    quoted: list[str] = []
+
+    def hide(m: re.Match) -> str:
+        quoted.append(m[0])
+        return f"'{len(quoted) - 1}'"
+
+    text = _STRICT.sub(r"try_\1", _QUOTED.sub(hide, text))
+    while (at := text.find("::")) >= 0:
+        start = at
+        if text[at - 1] == ")":
+            depth = 0
+            while start:
+                start -= 1
+                depth += (text[start] == ")") - (text[start] == "(")
+                if not depth:
+                    break
+        while start and re.match(r"[\w.:`'\[\]*]", text[start - 1]):
+            start -= 1
+        kind = _TYPE.match(text, at + 2)[0]
+        text = f"{text[:start]}try_cast({text[start:at]} AS {kind.strip()}){text[at + 2 + len(kind):]}"
+    return re.sub(r"'(\d+)'", lambda m: quoted[int(m[1])], text)
+
+
 def expr(e: Expr) -> Column:
-    """The Column of an expression."""
-    return F.expr(e) if isinstance(e, str) else e
+    """The Column of an expression; in SQL text a value of the wrong kind gives NULL instead of an error."""
+    return F.expr(lenient(e)) if isinstance(e, str) else e
 
 
 def label(e: Expr) -> str:

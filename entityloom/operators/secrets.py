@@ -1,9 +1,8 @@
 """Masking of secrets in free text and in the string values of JSON documents.
 
 A match is replaced by its first six characters followed by '[REDACTED]', or
-by '[REDACTED]' alone in full mode. Text is masked in the JVM by folding each
-pattern's matches into ``replace``; JSON documents are walked in an
-Arrow-batched pandas UDF so that only string values change, never keys.
+by '[REDACTED]' alone in full mode. Text is masked by one regular-expression
+replacement; in JSON documents an Arrow-batched pandas UDF masks each string value where it stands, never keys.
 """
 
 from __future__ import annotations
@@ -32,14 +31,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # secret-looking assignments and bearer tokens.
 SECRET_PATTERNS = [
     r"[a-zA-Z][a-zA-Z0-9+.-]{2,9}://[^/\s:@]{3,20}:[^/\s:@]{3,20}@[^\s\"']{1,100}",
-    r"(?i)api[_-]?key[^\n]{0,40}?['\"][0-9a-zA-Z]{32,45}['\"]",
-    r"(?i)secret[^\n]{0,40}?['\"][0-9a-zA-Z]{32,45}['\"]",
+    r"(?i)api[_-]?key[^\n]*?['\"][0-9a-zA-Z]{32,45}['\"]",
+    r"(?i)secret[^\n]*?['\"][0-9a-zA-Z]{32,45}['\"]",
     r"AIza[0-9A-Za-z_-]{35}",
     r"[^\s\"']*firebaseio\.com",
     r"-----BEGIN (?:RSA |DSA |EC |OPENSSH |PGP )?PRIVATE KEY(?: BLOCK)?-----",
     r"AKIA[0-9A-Z]{16}",
     r"amzn\.mws\.[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",
-    r"(?i)github[^\n]{0,40}?['\"][0-9a-zA-Z]{35,40}['\"]",
+    r"(?i)github[^\n]*?['\"][0-9a-zA-Z]{35,40}['\"]",
     r"gh[pousr]_[0-9A-Za-z]{36}",
     r"[0-9]+-[0-9A-Za-z_]{32}\.apps\.googleusercontent\.com",
     r"\"type\":\s*\"service_account\"",
@@ -65,56 +64,41 @@ def combined_pattern(tokens: list[str] | None = None) -> str:
 
 
 def mask_text(text: Column, tokens: list[str] | None = None, full: bool = False) -> Column:
-    """``text`` with every secret match masked.
+    """``text`` with every secret match masked: its first six characters stay, unless ``full``.
 
-    One scan with the joined pattern finds the matches; each distinct match is
-    then replaced by its first six characters and the mark.
+    Literal ``tokens`` of up to six characters are masked whole.
     """
-    pattern = combined_pattern(tokens)
+    short = [t for t in tokens or [] if 0 < len(t.strip()) <= KEEP]
+    for token in short:
+        text = F.replace(text, F.lit(token.strip()), F.lit(MARK))
+    pattern = combined_pattern([t for t in tokens or [] if t not in short])
     if full:
         return F.regexp_replace(text, pattern, MARK)
-    matches = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
-    return F.aggregate(
-        matches, text, lambda acc, m: F.replace(acc, m, F.concat(F.substring(m, 1, KEEP), F.lit(MARK)))
-    )
+    return F.regexp_replace(text, rf"(?=([\s\S]{{1,{KEEP}}}))(?:{pattern})", "$1" + MARK.replace("[", r"\["))
 
 
-_COMPILED = None
+# A string literal of a JSON text, and the colon that makes it a key.
+_JSON_STRING = re.compile(r'("(?:[^"\\]|\\.)*")(\s*:)?')
 
 
-def _compiled():
-    global _COMPILED
-    if _COMPILED is None:
-        _COMPILED = re.compile(combined_pattern())
-    return _COMPILED
-
-
-def _mask_str(s: str) -> str:
-    return _compiled().sub(lambda m: m.group(0)[:KEEP] + MARK, s)
-
-
-def _mask_value(v):
-    if isinstance(v, str):
-        return _mask_str(v)
-    if isinstance(v, list):
-        return [_mask_value(x) for x in v]
-    if isinstance(v, dict):
-        return {k: _mask_value(x) for k, x in v.items()}
-    return v
+def _mask_json(texts: pd.Series) -> pd.Series:
+    secret = re.compile(combined_pattern())
 
+    def literal(found: re.Match) -> str:
+        if found[2]:
+            return found[0]
+        plain = json.loads(found[1], strict=False)
+        masked = secret.sub(lambda m: m[0][:KEEP] + MARK, plain)
+        return found[0] if masked == plain else json.dumps(masked, ensure_ascii=False)
 
-def _mask_json(texts: pd.Series) -> pd.Series:
-    def one(text):
-        if text is None:
-            return None
+    def document(text: str | None) -> str | None:
         try:
-            value = json.loads(text)
-        except ValueError:
+            json.loads(text)
+        except (TypeError, ValueError):
             return None
-        masked = _mask_value(value)
-        return text if masked == value else json.dumps(masked, ensure_ascii=False)
+        return _JSON_STRING.sub(literal, text)
 
-    return texts.map(one)
+    return texts.map(document)
 
 
 mask_json_udf = F.pandas_udf(_mask_json, T.StringType())
