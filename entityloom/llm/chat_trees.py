@@ -44,26 +44,34 @@ def best_threads(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         "left_anti",
     ).select("tree", "id")
 
-    steps = [step]
+    # Messages whose root is reached are set aside; only the others, and the trees that hold them, go on.
+    steps, ended = [], step.filter("up is null")
     size = step.count()
+    step = step.filter("up is not null")
     # A path has at most as many messages as there are; beyond that reach only circles are left.
-    while step.filter("up is not null").limit(1).count() and 2 ** (len(steps) - 1) <= size:
-        above = step.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("deep"))
-        step = cut(
-            step.join(above, F.col("tree").eqNullSafe(F.col("t")) & (F.col("up") == F.col("i")), "left").select(
-                "tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("depth") + F.coalesce("deep", F.lit(0))).alias("depth")
+    while 2 ** len(steps) <= size and not step.isEmpty():
+        steps.append(step)
+        open_trees = step.select(F.col("tree").alias("o")).distinct()
+        above = (
+            step.unionByName(ended.join(open_trees, F.col("tree").eqNullSafe(F.col("o")), "left_semi"))
+            .select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("deep"))
+        )
+        further = cut(
+            step.join(above, F.col("tree").eqNullSafe(F.col("t")) & (F.col("up") == F.col("i"))).select(
+                "tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("deep")).alias("depth")
             )
         )
-        steps.append(step)
+        ended = ended.unionByName(further.filter("up is null"))
+        step = further.filter("up is not null")
 
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "id")
-    whole = step.filter("up is null").alias("w").join(
+    whole = ended.join(
         leaves.select(F.col("tree").alias("t"), F.col("id").alias("i")), F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i"))
     )
     chosen = whole.withColumn("thread", F.row_number().over(order)).filter(F.col("thread") <= per_tree)
     members = chosen.select("tree", "thread", "id", (F.col("depth") - 1).alias("position"))
-    for level in range(len(steps) - 2, -1, -1):
-        jump = steps[level].filter("up is not null").select(F.col("tree").alias("t"), F.col("id").alias("i"), "up")
+    for level in range(len(steps) - 1, -1, -1):
+        jump = steps[level].select(F.col("tree").alias("t"), F.col("id").alias("i"), "up")
         above = members.join(jump, F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i"))).select(
             "tree", "thread", F.col("up").alias("id"), (F.col("position") - 2**level).alias("position")
         )

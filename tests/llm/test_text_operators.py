@@ -203,6 +203,14 @@ def test_best_path_of_a_reply_tree_and_its_round_trip(spark):
     assert read.l == [texts[1], "", texts[5]]
 
 
+def test_threads_of_any_length_are_whole(spark):
+    lengths = {1: 1, 2: 2, 3: 37, 4: 64}
+    rows = [(tree, i, i - 1 if i > 1 else None, float(i)) for tree, n in lengths.items() for i in range(1, n + 1)]
+    messages = spark.createDataFrame(rows, "tree long, id long, parent long, score double")
+    found = sorted((r.tree, r.position, r.id) for r in chat_trees.best_threads(messages).collect())
+    assert found == [(tree, i, i + 1) for tree, n in lengths.items() for i in range(n)]
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(8)
     rows = [(i, words(rng, 60) if i % 3 else "X! " * 60) for i in range(300)] + [(None, None)]
