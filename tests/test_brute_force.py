@@ -648,7 +648,7 @@ def test_sync_metrics(spark, sf001):
         stale = mine - produced.get(integration, set())
         failed = sum(v["failed"] for k, v in counts.items() if k[0] == integration)
         gate = failed == 0 and len(stale) <= 0.9 * len(mine)
-        deleted = len({k for k in stale if k[0] == kind}) if gate else 0
+        deleted = len(stale) if gate else 0
         want.append(
             (integration, kind, index, c["extracted"], c["failed"], c["filtered"], c["transformed"], c["invalid"],
              len(c["loaded"]), deleted, c["failed"] == 0)
