@@ -34,6 +34,19 @@ def test_restart_neither_repeats_nor_loses_entries(spark):
     assert sorted(ids) == sorted(entry(i)[0] for i in (1, 2, 3, 4, 5))
 
 
+def test_lag_of_each_route_from_enqueue_to_consumption(spark):
+    folder = tempfile.mkdtemp(prefix="lag-")
+    routes = [(path, "git-sync", ["issue"], None, None, None, []) for path in ("/hook", "/quiet")]
+    schema = "path string, integration string, kinds array<string>, secret string, algorithm string, signature_header string, required_fields array<string>"
+    spark.createDataFrame(routes, schema).write.parquet(str(Path(folder) / "webhook_routes.parquet"))
+    consumed_ms = 1782864000000  # 2026-07-01T00:00:00Z
+    # Invented deliveries: two in time, one queued after consumption, one without a readable time, one of no route.
+    sent = [("/hook", consumed_ms - 1000), ("/HOOK/", consumed_ms - 4000), ("/hook", consumed_ms + 5000), ("/hook", None), ("/other", 0)]
+    append(spark, folder, [(str(i), None, str(ms * 1_000_000) if ms is not None else "soon", path, "{}", "{}") for i, (path, ms) in enumerate(sent)])
+    found = {r.path: (r.deliveries, r.mean_lag_ms, r.max_lag_ms) for r in event_jobs.event_lag(spark, folder).collect()}
+    assert found == {"/hook": (4, 5000 / 3, 4000.0), "/quiet": (0, None, None)}
+
+
 TABLES = ["raw_records", "catalog_entities", "blueprints", "mappings", "webhook_routes", "sync_cursors"]
 
 
