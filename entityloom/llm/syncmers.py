@@ -32,7 +32,7 @@ def _let(value: Column, body) -> Column:
 def anchors_of(text: str | Column) -> Column:
     """The anchors of a text: an array of ``position`` (in words, from 1) and ``value`` (a hash).
 
-    A text of fewer than K words is one anchor as a whole, also when it is null or empty.
+    A text without an anchor (any of fewer than K words, some of up to K + 1) is one as a whole, also when it is null or empty.
     """
     text = F.col(text) if isinstance(text, str) else text
     last = K - S
@@ -47,7 +47,8 @@ def anchors_of(text: str | Column) -> Column:
     def found(words: Column) -> Column:
         whole = F.array(F.struct(F.lit(1).alias("position"), F.xxhash64(words).alias("value")))
         inner = F.zip_with(words, F.slice(words, S, F.size(words)), lambda a, b: F.xxhash64(a, b))
-        return F.when(F.size(words) < K, whole).otherwise(_let(inner, lambda i: chosen(words, i)))
+        some = F.when(F.size(words) >= K, _let(inner, lambda i: chosen(words, i)))
+        return _let(some, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
     return _let(F.transform(text_words(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)), found)
 

@@ -188,6 +188,14 @@ def test_anchors_of_a_passage_do_not_depend_on_its_surroundings(spark, docs):
     assert odd.select(syncmers.likeness("s", "s").alias("x")).filter("x != 1").count() == 0
 
 
+def test_short_texts_have_anchors_of_their_own(spark):
+    rng = random.Random(8)
+    texts = {words(rng, n) for n in (4, 5, 6, 7) for _ in range(100)}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(syncmers.anchors_of("t").alias("a")).collect()
+    assert all(r.a for r in found)
+    assert len({tuple(r.a) for r in found}) == len(texts)
+
+
 def test_best_path_of_a_reply_tree_and_its_round_trip(spark):
     # An invented tree: 1 - 2 - 4 scores best, 1 - 3 less; 8 and 9 reply to each other.
     messages = spark.createDataFrame(
