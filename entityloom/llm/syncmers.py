@@ -11,8 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 K, S = 5, 2
-# Smallest anchor hashes that make up a fingerprint.
-SKETCH = 64
 
 # Thai to Myanmar, Khmer, and the East Asian scripts: written without spaces, so each character is a word.
 _UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff"
@@ -53,17 +51,32 @@ def anchors_of(text: str | Column) -> Column:
     return _let(F.transform(text_words(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)), found)
 
 
-def sketch(text: str | Column, size: int = SKETCH) -> Column:
-    """The ``size`` smallest distinct anchors of a whole text as 32-bit numbers: equal for equal texts, alike for similar ones."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors_of(text), lambda a: F.shiftright(a["value"], 32).cast("int")))), 1, size)
+def _links(anchors: Column) -> Column:
+    """One number for each anchor: its value, the value before it and the words between them; copies are counted through."""
+    before = lambda i: F.get(anchors, i - 1)
+    link = lambda a, i: F.xxhash64(before(i)["value"], a["value"], a["position"] - before(i)["position"])
 
+    def counted(links: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(links) - 1), lambda i: ~F.get(links, i).eqNullSafe(F.get(links, i - 1)))
+        copies = lambda start, end: F.transform(F.slice(links, start + 1, end - start), lambda link, n: F.xxhash64(link, n))
+        return _let(starts, lambda s: F.flatten(F.transform(s, lambda start, n: copies(start, F.coalesce(F.get(s, n + 1), F.size(links))))))
 
-def likeness(a: str | Column, b: str | Column, size: int = SKETCH) -> Column:
-    """Estimated share of common anchors of two sketches, 0 to 1; exact when both texts have fewer than ``size``."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.greatest(F.size(both), F.lit(1))
+    links = F.transform(anchors, link)
+    return _let(links, lambda l: F.when(F.size(F.array_distinct(l)) == F.size(l), F.transform(l, lambda x: F.xxhash64(x, F.lit(0)))).otherwise(_let(F.sort_array(l), counted)))
 
 
-def sketch_text(values: str | Column) -> Column:
-    """A sketch as one string, eight hex digits for each number."""
-    return F.array_join(F.transform(values, lambda v: F.lower(F.lpad(F.hex(v.bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))), 8, "0"))), "")
+def fingerprint(text: str | Column) -> Column:
+    """``digest``, 32 hex digits over all anchors and their positions, and ``links``, all anchors as ``likeness`` compares them."""
+    half = lambda anchors, seed: F.lower(F.lpad(F.hex(F.xxhash64(F.lit(seed), anchors)), 16, "0"))
+    return _let(anchors_of(text), lambda a: F.struct(F.concat(half(a, 0), half(a, 1)).alias("digest"), _links(a).alias("links")))
+
+
+def likeness(a: str | Column, b: str | Column) -> Column:
+    """Share of common anchors among all anchors of two texts, 0 to 1, from their ``links``.
+
+    An anchor is common when the other text has it at the same distance behind the same anchor. So a passage counts
+    wherever it stands, and words that only occur in both texts do not.
+    """
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -183,7 +184,7 @@ def test_anchors_of_a_passage_do_not_depend_on_its_surroundings(spark, docs):
     rows = spark.createDataFrame([(passage,), (f"{before} {passage} {after}",)], "t string")
     alone, inside = (r.a for r in rows.select(syncmers.anchors_of("t").alias("a")).collect())
     assert {(a.position + 30, a.value) for a in alone} <= {(a.position, a.value) for a in inside}
-    odd = docs.select(syncmers.sketch("text").alias("s"))
+    odd = docs.select(syncmers.fingerprint("text")["links"].alias("s"))
     assert odd.filter("s is null or size(s) = 0").count() == 0
     assert odd.select(syncmers.likeness("s", "s").alias("x")).filter("x != 1").count() == 0
 
@@ -196,6 +197,27 @@ def test_short_texts_have_anchors_of_their_own(spark):
     assert len({tuple(r.a) for r in found}) == len(texts)
 
 
+def test_likeness_counts_all_anchors_where_they_stand(spark):
+    rng = random.Random(9)
+    long = words(rng, 20_000).split(" ")
+    changed = long[:9000] + words(rng, 50).split(" ") + long[9050:]
+    passage = words(rng, 40)
+    pairs = [(" ".join(long), " ".join(changed)), (" ".join([passage] * 9), " ".join([passage] * 3)), (passage, words(rng, 40)), ("one", "one"), (None, "")]
+    table = spark.createDataFrame(pairs, "a string, b string")
+    rows = table.select(syncmers.anchors_of("a").alias("x"), syncmers.anchors_of("b").alias("y"), syncmers.fingerprint("a").alias("a"), syncmers.fingerprint("b").alias("b"))
+    found = rows.select("x", "y", (F.col("a.digest") == F.col("b.digest")).alias("same"), syncmers.likeness("a.links", "b.links").alias("likeness")).collect()
+
+    def links(anchors):
+        first = [(None, anchors[0].value, None)]
+        return Counter(first + [(p.value, q.value, q.position - p.position) for p, q in zip(anchors, anchors[1:])])
+
+    for r in found:
+        x, y = links(r.x), links(r.y)
+        assert r.likeness == pytest.approx((x & y).total() / (x | y).total())
+    assert [r.same for r in found] == [False, False, False, True, True]
+    assert 0.99 < found[0].likeness < 1 and found[1].likeness < 0.4 and found[2].likeness == 0
+
+
 def test_best_path_of_a_reply_tree_and_its_round_trip(spark):
     # An invented tree: 1 - 2 - 4 scores best, 1 - 3 less; 8 and 9 reply to each other.
     messages = spark.createDataFrame(
