@@ -83,21 +83,28 @@ def audit_changes(batch: DataFrame, routes: DataFrame) -> DataFrame:
     return _entity_change_columns(out)
 
 
-def apply_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog kept current from the stream of cloud audit changes; deletes touch only owned rows."""
-    routes = event_jobs._routes(spark, folder)
-    out = run_dir(spark, "apply_stream")
-    runner.run_batches(event_jobs._stream(spark, folder), out, _log_batch(out, lambda b: audit_changes(b, routes)))
-    applied = cat.apply_changes(common.catalog(spark, folder), _read_log(spark, out), common.run_at())
-    return applied
-
-
 def live_changes(batch: DataFrame, routes: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """Webhook deliveries of one batch, verified, routed and mapped into catalog changes."""
     checked = wh.verify(wh.events(batch.dropDuplicates(["entry_id"]), routes), event_jobs.SIGNATURE_PREFIXES)
     return _entity_change_columns(event_jobs.changes_from(checked, spark, folder))
 
 
+def all_changes(batch: DataFrame, routes: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog changes of one batch from every route: cloud audit deliveries name the change, the others carry records to map."""
+    mapped = live_changes(batch, routes.filter(F.col("integration") != event_jobs.AUDIT_ROUTE), spark, folder)
+    return mapped.unionByName(audit_changes(batch, routes))
+
+
+def apply_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog kept current from the stream of changes of all routes; deletes touch only owned rows."""
+    routes = event_jobs._routes(spark, folder)
+    out = run_dir(spark, "apply_stream")
+    runner.run_batches(
+        event_jobs._stream(spark, folder), out, _log_batch(out, lambda b: all_changes(b, routes, spark, folder))
+    )
+    return cat.apply_changes(common.catalog(spark, folder), _read_log(spark, out), common.run_at())
+
+
 def live_event_sync(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The streaming sync: deliveries off the queue are verified, routed and mapped, and the catalog kept current.
 

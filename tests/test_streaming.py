@@ -82,3 +82,18 @@ def test_live_sync_resumed_equals_one_run(spark):
     append(spark, whole, [tuple(r) for r in queue])
     once = snapshot(stream_sync_jobs.live_event_sync(spark, whole, state="live-" + Path(whole).name))
     assert resumed == once
+
+
+def test_changes_of_every_route_reach_the_catalog(spark):
+    from conftest import data_root
+
+    from entityloom.plans import stream_sync_jobs
+
+    folder = str(data_root() / "sf0.001")
+    start = {(r.blueprint, r.identifier): r for r in spark.read.parquet(f"{folder}/catalog_entities.parquet").collect()}
+    applied = {(r.blueprint, r.identifier): r for r in stream_sync_jobs.apply_stream(spark, folder).collect()}
+    live = {(r.blueprint, r.identifier): r for r in stream_sync_jobs.live_event_sync(spark, folder).collect()}
+    changed = {k for k in start.keys() | live.keys() if k[0] != "cloud_resource" and (k not in start or k not in live or start[k].updated_at != live[k].updated_at)}
+    assert {live[k].owner for k in changed & live.keys()} >= {"git-sync", "tracker-sync", "oncall-sync"}
+    assert all(applied.get(k) == live.get(k) for k in changed)
+    assert any(k[0] == "cloud_resource" and applied.get(k) != start.get(k) for k in applied.keys() | start.keys())
