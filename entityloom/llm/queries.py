@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import table_path
+from .divergence import source_divergence
 from .language import fit_language_model, language
 from .mixing import document_rates
 from .packing import pack_documents
+from .quantised import near_duplicate_vectors
 from .simhash import near_duplicate_groups
 from .token_store import read_tokens, write_tokens
 from .tokens import tokenizer_path
 from .toxicity import fit_toxicity_model
 from .url_rules import filter_pages
 from .vptree import nearest
+from .whitening import whiten
 
 # Host, path and verdict of the rules that decide which pages a crawl may use.
 URL_RULES = [
@@ -113,3 +116,18 @@ def mix_to_quality_targets(spark: SparkSession, folder: str) -> DataFrame:
     """How often every document is used so that good and poor text come in the wanted shares."""
     rates = document_rates(_table(spark, folder, "documents"), quality_domains(spark, folder), QUALITY_TARGETS)
     return rates.drop("text_hash")
+
+
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of vectors that are near by cosine, and which one of the group stays."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), least_cosine=0.95)
+
+
+def audit_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence(_table(spark, folder, "documents"), least_docs=30, top=50)
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four leading components of all vectors, each scaled to unit variance."""
+    return whiten(_table(spark, folder, "embeddings"), components=4)
