@@ -14,6 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ from ..session import cut
 UNIT = 1_000_000_000
 ADDED = 5
 
+# Parts into which the terms of one language are dealt, and shares that are held at once to compare its sources.
+PARTS = 64
+HELD = 4_000_000
+
 # A slice of at most this many pointers is sorted by whole words.
 SHORT_SLICE = 256
 
@@ -58,6 +63,7 @@ def equal_runs(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order:
         left = np.clip(lengths[rows] - depth, 0, 8)
         return eight[starts[rows] + np.minimum(depth, lengths[rows])].astype(np.uint64) & _KEPT[left]
 
+    whole = text.tobytes()
     runs: list[np.ndarray] = []
     todo = [(order, keys(order, 0), 0)]
     while todo:
@@ -65,7 +71,7 @@ def equal_runs(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order:
         if key is None:
             runs.append(rows)
         elif len(rows) <= SHORT_SLICE:
-            terms = [text[a:b].tobytes() for a, b in zip(starts[rows].tolist(), (starts[rows] + lengths[rows]).tolist())]
+            terms = [whole[a:b] for a, b in zip(starts[rows].tolist(), (starts[rows] + lengths[rows]).tolist())]
             by_term = sorted(zip(terms, rows.tolist()), key=itemgetter(0))
             runs.extend(np.array([row for _, row in run]) for _, run in groupby(by_term, key=itemgetter(0)))
         else:
@@ -107,7 +113,8 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new_doc = breaks.copy()
         new_doc[1:] |= docs[1:] != docs[:-1]
         at = np.flatnonzero(breaks)
-        terms = pa.array([text[starts[r[0]] : starts[r[0]] + lengths[r[0]]].tobytes() for r in runs], pa.binary())
+        whole, heads = text.tobytes(), np.array([r[0] for r in runs])
+        terms = pa.array([whole[a:b] for a, b in zip(starts[heads].tolist(), (starts[heads] + lengths[heads]).tolist())], pa.binary())
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([x[0] for x in names], pa.string()).take(pa.array(here[at])),
@@ -126,6 +133,31 @@ def _share(occurrences: Column, total: Column, terms: Column) -> Column:
     return F.lit(1).cast("long") + F.call_function("div", above, (total + ADDED * terms).cast("decimal(28,0)"))
 
 
+def source_distances(terms: pa.Table, sources: pa.Table) -> pa.Table:
+    """``lang, lo, hi, value``: for every two sources the summed difference of their shares of ``terms``.
+
+    ``terms`` has the shares ``p`` of terms that a source uses, ``sources`` the share ``absent`` of any other term.
+    """
+    names = sorted(sources["source"].to_pylist())
+    absent = dict(zip(sources["source"].to_pylist(), sources["absent"].to_pylist()))
+    coded = terms["term"].combine_chunks().dictionary_encode()
+    row, column = coded.indices.to_numpy(), pc.index_in(terms["source"], pa.array(names)).to_numpy()
+    order = np.argsort(row, kind="stable")
+    row, column, p = row[order], column[order], terms["p"].to_numpy()[order]
+    apart = np.zeros((len(names), len(names)), dtype=np.int64)
+    step = max(1, HELD // max(1, len(names)))
+    for start in range(0, len(coded.dictionary), step):
+        here = slice(*np.searchsorted(row, [start, start + step]))
+        shares = np.tile(np.array([absent[n] for n in names]), (min(step, len(coded.dictionary) - start), 1))
+        shares[row[here] - start, column[here]] = p[here]
+        for i in range(len(names)):
+            apart[i, i + 1 :] += np.abs(shares[:, i + 1 :] - shares[:, i : i + 1]).sum(axis=0)
+    lo, hi = np.triu_indices(len(names), 1)
+    names = pa.array(names, pa.string())
+    lang = pa.repeat((sources if len(sources) else terms)["lang"][0], len(lo))
+    return pa.table({"lang": lang, "lo": names.take(pa.array(lo)), "hi": names.take(pa.array(hi)), "value": apart[lo, hi]})
+
+
 def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataFrame:
     """``lang, source, part, item, value, rank``: how each source of a language differs from the others, and in which terms.
 
@@ -138,39 +170,53 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     """
     text = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counted = text.mapInArrow(count_terms, "lang string, source string, term binary, occurrences long, docs long")
-    counted = cut(counted.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("n"), F.sum("docs").alias("docs")))
-
-    kept = counted.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    kept = cut(kept.filter(F.col("docs") >= least_docs).drop("docs"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    used = counted.drop("docs").join(kept, ["lang", "term"])
-    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = cut(
-        text.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
+    # Dealt by term and language once; everything up to the kept terms then stays where it is.
+    same_term = Window.partitionBy("term", "lang")
+    counted = (
+        counted.repartition("term", "lang")
+        .groupBy("term", "lang", "source")
+        .agg(F.sum("occurrences").alias("n"), F.sum("docs").alias("docs"))
+        .withColumns({"docs": F.sum("docs").over(same_term), "lang_n": F.sum("n").over(same_term)})
+        .filter(F.col("docs") >= least_docs)
     )
-
-    # Every kept term with its share in every source, absent ones included.
-    shares = (
-        groups.join(kept, "lang")
-        .join(counted.drop("docs"), ["lang", "source", "term"], "left")
-        .withColumn("n", F.coalesce("n", F.lit(0)))
-        .withColumn("p", _share(F.col("n"), F.col("total"), F.col("terms")))
+    kept = cut(counted.select("lang", "term", "source", "n", "lang_n"))
+    langs = kept.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    groups = text.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
+    absent = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms")))
+    groups = cut(groups.withColumn("absent", absent))
+
+    shares = kept.join(groups, ["lang", "source"]).select(
+        "lang",
+        "source",
+        "term",
+        _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
+        _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("lang_p"),
     )
-    over = F.col("p") - _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    terms = shares.filter("n > 0").select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), over.alias("value"))
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    terms = terms.filter("value > 0").withColumn("rank", F.row_number().over(by_value)).filter(F.col("rank") <= top)
-
-    mine, theirs = (shares.select("lang", "term", F.col("source").alias(s), F.col("p").alias(p)) for s, p in (("source", "p"), ("item", "q")))
+    terms = (
+        shares.filter("p > lang_p")
+        .select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), F.expr("p - lang_p").alias("value"))
+        .withColumn("rank", F.row_number().over(by_value))
+        .filter(F.col("rank") <= top)
+    )
+    # A language's terms are dealt into parts, and each part meets all sources of the language.
+    part = F.pmod(F.xxhash64("term"), F.lit(PARTS)).cast("int").alias("part")
+    every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
     apart = (
-        mine.join(theirs, ["lang", "term"]).filter("source < item").groupBy("lang", "source", "item").agg(F.sum(F.abs(F.col("p") - F.col("q"))).alias("value"))
+        shares.select("lang", part, "source", "term", "p")
+        .groupBy("lang", "part")
+        .cogroup(groups.filter("terms > 0").select("lang", every, "source", "absent").groupBy("lang", "part"))
+        .applyInArrow(source_distances, "lang string, lo string, hi string, value long")
+        .groupBy("lang", "lo", "hi")
+        .agg(F.sum("value").alias("value"))
     )
-    names = groups.select("lang", "source")
     pairs = (
-        names.join(names.select("lang", F.col("source").alias("item")), "lang")
+        groups.select("lang", "source")
+        .join(groups.select("lang", F.col("source").alias("item")), "lang")
         .filter("source != item")
         .withColumns({"lo": F.least("source", "item"), "hi": F.greatest("source", "item")})
-        .join(apart.select("lang", F.col("source").alias("lo"), F.col("item").alias("hi"), "value"), ["lang", "lo", "hi"], "left")
+        .join(apart, ["lang", "lo", "hi"], "left")
         .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
         .withColumn("rank", F.row_number().over(by_value))
     )
