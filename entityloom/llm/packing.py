@@ -185,7 +185,7 @@ def token_pieces(
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(tokenizer, True, end_id).encode
+        encode = encoder(tokenizer, end_id).encode
         for part in texts:
             out = []
             for text in part:

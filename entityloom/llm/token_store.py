@@ -39,7 +39,7 @@ def write_tokens(
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encode = encoder(tokenizer, False, end_id).encode
+        encode = encoder(tokenizer, end_id).encode
         part, shard, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def stored() -> pd.DataFrame:
@@ -96,3 +96,27 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     )
 
     return stored.join(starts, ["part", "shard"]).mapInPandas(documents, "doc_id long, start long, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """``doc_id, ids`` of the store's documents whose ids stand in the first column of ``wanted``.
+
+    Only the shards that hold one are read whole, and only the wanted documents' symbols are expanded. An id that was
+    stored more than once gives all its rows, and one that is not in the store, or null, gives none.
+    """
+    stored = spark.read.parquet(path)
+    asked = wanted.select(F.col(wanted.columns[0]).cast("long").alias("doc_id")).distinct()
+    places = stored.select("part", "shard", F.posexplode("doc_ids").alias("at", "doc_id")).join(asked, "doc_id")
+    places = places.groupBy("part", "shard").agg(F.sort_array(F.collect_list("at")).alias("at"))
+
+    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                symbols, rules = np.frombuffer(row.symbols, dtype="<u2"), np.frombuffer(row.rules, dtype="<u2").reshape(-1, 2)
+                begins = np.concatenate([[0], row.symbol_ends])
+                parts = np.concatenate([symbols[begins[i] : begins[i + 1]] for i in row.at])
+                ids = expand(parts, rules, row.rule_lengths, row.first_rule).astype("<u4", copy=False)
+                ends = np.cumsum(row.n_tokens[row.at])
+                yield pd.DataFrame({"doc_id": row.doc_ids[row.at], "ids": [x.tobytes() for x in np.split(ids, ends[:-1])]})
+
+    return stored.join(places, ["part", "shard"]).mapInPandas(documents, "doc_id long, ids binary")

@@ -1,119 +1,106 @@
-"""Token ids from a tokenizers file, with every distinct word encoded once per Python worker.
+"""Token ids from the files of byte-level tokenizers, encoded by tiktoken.
 
-Most of a corpus is a few hundred thousand words said again and again. The library's encoding of a text is the
-concatenation of the encodings of its words (a word carries the single space before it when the vocabulary marks
-word starts that way), so ids are looked up per word and only new words go through the library.
+A byte-level vocabulary numbers its tokens in the order in which they were merged, so a token's id is its rank, and
+tiktoken gives the same ids as the tokenizers library at a fraction of its cost. Vocabularies that mark the end of a word
+have tokens such as ``in</w>``: here the mark is a byte behind the word, and the merges of a last letter with it come first.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import unicodedata
 import zlib
+from functools import partial
 
 import numpy as np
 
-# Characters that the tokenizers' split patterns treat as white space (Unicode White_Space).
-WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SPACED_WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
-# Bytes in whose presence a text may hold white space other than single spaces and line ends inside words.
-IRREGULAR = [b"  ", b" \n", b"\n ", b"\t", b"\v", b"\f", b"\r", b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80"]
-# A byte that no text in UTF-8 holds.
-NO_SPACE = b"\xff"
+# How byte-level vocabularies that keep white space split a text.
+SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Stands for the end of a word; a text that holds it is encoded by the tokenizers library.
+END = "\0"
+# Marks that often end a word. Then what Python takes for white space, but the tokenizers don't.
+STOPS = ".,;:!?"
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-# Bytes of words and ids that one worker remembers before the words not seen lately go.
-CACHE_BYTES = 24_000_000
 
+def _byte_characters() -> dict[str, int]:
+    """The character by which a byte-level vocabulary writes every byte: itself if visible, else one from 256 on."""
+    visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-def lower_words(text: str) -> list[bytes]:
-    """Words between white space with A-Z in lower case, for vocabularies that know neither white space nor case."""
-    return text.encode().lower().split()
 
+class TextEncoder:
+    """Encodes texts as the tokenizer in ``path`` does without adding special tokens, with ``end_id`` behind each one.
 
-def spaced_words(text: str) -> list[bytes]:
-    """Words without the space before them; what has none before it, white space too, is marked by NO_SPACE."""
-    raw = text.encode()
-    if any(x in raw for x in IRREGULAR):
-        return [w[1:].encode() if w[0] == " " and len(w) > 1 and not w.isspace() else NO_SPACE + w.encode() for w in SPACED_WORDS.findall(text)]
-    words = raw.split(b" ")
-    words[0] = NO_SPACE + words[0]
-    return words
-
-
-class WordEncoder:
-    """Encodes texts as little-endian 32-bit ids with the tokenizer in ``path``.
-
-    ``spaced`` says that white space counts (byte-level vocabularies); otherwise it only separates words. Strings
-    of special tokens inside a text are ordinary text. ``end_id`` is put after every text.
+    Ids are little-endian unsigned 32-bit numbers. A null text is an empty one. A special token's own string inside a text
+    becomes that token, as the library has it. Only characters newer than one of the libraries' Unicode tables may differ.
     """
 
-    def __init__(self, path: str, spaced: bool, end_id: int = 2, cache_bytes: int = CACHE_BYTES):
+    def __init__(self, path: str, end_id: int = 2):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import regex
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.split, self.spaced = (spaced_words if spaced else lower_words), spaced
-        self.end = np.uint32(end_id).tobytes()
-        self.half = cache_bytes // 2
-        self.new: dict[bytes, bytes] = {}
-        self.old: dict[bytes, bytes] = {}
-        self.used = 0
+        self.library = Tokenizer.from_file(path)
+        spec = json.loads(self.library.to_str())
+        suffix = spec["model"]["end_of_word_suffix"]
+        byte = _byte_characters()
+
+        def raw(token: str) -> bytes:
+            ended = bool(suffix) and token.endswith(suffix)
+            return bytes(byte[c] for c in token.removesuffix(suffix if ended else "")) + END.encode() * ended
+
+        self.words = None
+        pieces = SPACED_PIECES
+        if suffix:
+            self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            pieces = rf"[^\s{END}]+{END}"
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {raw(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.fast = Encoding(os.path.basename(path), pat_str=pieces, mergeable_ranks=ranks, special_tokens={})
+        self.odd = [*special, *([END] if suffix else [])]
+        self.end = end_id.to_bytes(4, "little")
 
     def encode(self, text: str | None) -> bytes:
-        words = self.split(text or "")
-        parts = list(map(self.new.get, words))
-        if None in parts:
-            missing = [i for i, ids in enumerate(parts) if ids is None]
-            self._learn({words[i] for i in missing})
-            for i in missing:
-                parts[i] = self.new[words[i]]
-            if self.used > self.half:
-                self.old, self.new, self.used = self.new, {}, 0
-        parts.append(self.end)
-        return b"".join(parts)
-
-    def _learn(self, words: set[bytes]) -> None:
-        # Letters and the point or comma behind them are encoded apart, so such a word follows from its stem.
-        ended = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha() and w not in self.old]
-        if ended:
-            marks = {(NO_SPACE if self.spaced else b"") + w[-1:] for w in ended}
-            self._learn({w for w in marks.union(w[:-1] for w in ended) if w not in self.new})
-            for word in ended:
-                self._keep(word, self.new[word[:-1]] + self.new[(NO_SPACE if self.spaced else b"") + word[-1:]])
-            words = words.difference(ended)
-        unknown = []
-        for word in words:
-            ids = self.old.get(word)
-            if ids is None:
-                unknown.append(word)
-            else:
-                self._keep(word, ids)
-        if not unknown:
-            return
-        texts = [w[1:].decode() if w[:1] == NO_SPACE else " " * self.spaced + w.decode() for w in unknown]
-        coded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, dtype="<u4").tobytes()
-        owner = np.array(coded.word_ids, dtype=np.int64)
-        ends = (np.searchsorted(owner, np.arange(len(unknown)), side="right") * 4).tolist()
-        start = 0
-        for word, end in zip(unknown, ends):
-            self._keep(word, ids[start:end])
-            start = end
-
-    def _keep(self, word: bytes, ids: bytes) -> None:
-        self.new[word] = ids
-        self.used += len(word) + len(ids)
-
-
-_encoders: dict[tuple, WordEncoder] = {}
-
-
-def encoder(path: str, spaced: bool, end_id: int = 2) -> WordEncoder:
-    """The worker's encoder for a tokenizer file; later tasks of the worker find its words already known."""
-    key = (path, spaced, end_id)
+        text = text or ""
+        if any(s in text for s in self.odd):
+            ids = np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        else:
+            if self.words:
+                text = self._marked(text)
+            ids = np.array(self.fast.encode_ordinary(text), dtype="<u4")
+        return ids.tobytes() + self.end
+
+    def _marked(self, text: str) -> str:
+        """``text`` in lower case with the mark behind every word; most are letters, with a stop at most."""
+        # The library lowers letters one by one, while Python has another small sigma at the end of a word.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        split = partial(self.words.sub, rf"\g<0>{END}")
+        if any(c in text for c in SEPARATORS):
+            return split(text)
+        return " ".join(
+            [
+                word + END
+                if word.isalpha()
+                else word[:-1] + END + word[-1] + END
+                if word[-1] in STOPS and word[:-1].isalpha()
+                else split(word)
+                for word in text.split()
+            ]
+        )
+
+
+_encoders: dict[tuple, TextEncoder] = {}
+
+
+def encoder(path: str, end_id: int = 2) -> TextEncoder:
+    """The worker's encoder for a tokenizer file, built once."""
+    key = (path, end_id)
     if key not in _encoders:
-        _encoders[key] = WordEncoder(path, spaced, end_id)
+        _encoders[key] = TextEncoder(path, end_id)
     return _encoders[key]
 
 

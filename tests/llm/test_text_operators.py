@@ -80,15 +80,19 @@ def test_near_duplicate_groups_and_keeping_one(spark, docs):
 
 
 @needs_tokenizers
-@pytest.mark.parametrize("name, spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_word_cache_gives_the_library_ids(name, spaced):
-    from entityloom.llm.tokens import WordEncoder, tokenizer_path
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoded_texts_have_the_library_ids(name):
+    from tokenizers import Tokenizer
 
-    coder = WordEncoder(tokenizer_path(name), spaced, cache_bytes=4000)
+    from entityloom.llm.tokens import TextEncoder, tokenizer_path
+
+    coder, library = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
     rng = random.Random(3)
-    pieces = ["a", "B.", "it's", " ", "  ", "\n", "\t", "\xa0", " ", "é,", "中文", "12", "\x1c", "\0", "<|endoftext|>", "…", ".", "x.,", "Σ"]
-    for text in [None, "", " ", *("".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(800))]:
-        want = coder.tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+    pieces = ["a", "B.", "it's", " ", "  ", "\n", "\t", "\xa0", "\u2003", "é,", "e\u0301", "中文", "12", "\x1c", "\0", "<|endoftext|>", "…", ".", "x.,", "Σ", "ΑΣ", "İ", "🙂"]
+    texts = [None, "", " ", "ab" * 5000, *("".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(3000))]
+    texts += ["".join(chr(rng.randint(0, 0x24F)) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
+    for text in texts:
+        want = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == want, repr(text)
 
 
@@ -134,17 +138,23 @@ def test_grammar_round_trip_whole_and_by_document():
 @needs_tokenizers
 def test_token_store_round_trip(spark, docs, tmp_path):
     from entityloom.llm.token_store import read_tokens, write_tokens
-    from entityloom.llm.tokens import WordEncoder, tokenizer_path
+    from entityloom.llm.tokens import TextEncoder, tokenizer_path
 
     path = tokenizer_path("word_bpe_49k.json")
     write_tokens(docs, str(tmp_path / "store"), path, 49_408)
     got = sorted((r.start, r.doc_id, bytes(r.ids)) for r in read_tokens(spark, str(tmp_path / "store")).collect())
-    coder, start = WordEncoder(path, False), 0
+    coder, start = TextEncoder(path), 0
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0))
     for (at, doc, ids), row in zip(got, rows, strict=True):
         assert (at, doc, ids) == (start, row.doc_id, coder.encode(row.text))
         start += len(ids) // 4
 
+    from entityloom.llm.token_store import read_documents
+
+    wanted = spark.createDataFrame([(6,), (7,), (3,), (6,), (None,), (10**9,)], "id long")
+    found = sorted((r.doc_id, bytes(r.ids)) for r in read_documents(spark, str(tmp_path / "store"), wanted).collect())
+    assert found == sorted((doc, ids) for _, doc, ids in got if doc in (3, 6, 7))
+
 
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("w.a.com", "/x/y", "allow")], "host string, path string, verdict string")
