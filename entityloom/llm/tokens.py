@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import zlib
-from functools import partial
 
 import numpy as np
 
 # How byte-level vocabularies that keep white space split a text.
 SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# What stands between words of letters where all else is ASCII: endings such as 's, digits, and runs of other signs. It
+# starts with one class of characters, which Python finds fast.
+SIGNS = r"!-/:-@\[-`{-~\x01-\x08\x0e-\x1f\x7f"
+ASCII_BETWEEN = re.compile(rf"[0-9{SIGNS}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[0-9])|(?<![0-9])[{SIGNS}]*)")
+ASCII_SPACE = " \t\n\v\f\r"
 # Stands for the end of a word; a text that holds it is encoded by the tokenizers library.
 END = "\0"
-# Marks that often end a word. Then what Python takes for white space, but the tokenizers don't.
-STOPS = ".,;:!?"
-SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def _byte_characters() -> dict[str, int]:
@@ -53,10 +55,12 @@ class TextEncoder:
             ended = bool(suffix) and token.endswith(suffix)
             return bytes(byte[c] for c in token.removesuffix(suffix if ended else "")) + END.encode() * ended
 
-        self.words = None
+        self.between = None
         pieces = SPACED_PIECES
         if suffix:
-            self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            # The same for any text: every kind of word but those of letters.
+            split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+            self.between = regex.compile(split.replace(r"[\p{L}]+|", "") + r"|[^\S ]")
             pieces = rf"[^\s{END}]+{END}"
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {raw(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
@@ -69,28 +73,20 @@ class TextEncoder:
         if any(s in text for s in self.odd):
             ids = np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
         else:
-            if self.words:
+            if self.between:
                 text = self._marked(text)
             ids = np.array(self.fast.encode_ordinary(text), dtype="<u4")
         return ids.tobytes() + self.end
 
     def _marked(self, text: str) -> str:
-        """``text`` in lower case with the mark behind every word; most are letters, with a stop at most."""
+        """``text`` in lower case with the mark behind every word; a mark without a word before it means nothing."""
         # The library lowers letters one by one, while Python has another small sigma at the end of a word.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        split = partial(self.words.sub, rf"\g<0>{END}")
-        if any(c in text for c in SEPARATORS):
-            return split(text)
-        return " ".join(
-            [
-                word + END
-                if word.isalpha()
-                else word[:-1] + END + word[-1] + END
-                if word[-1] in STOPS and word[:-1].isalpha()
-                else split(word)
-                for word in text.split()
-            ]
-        )
+        plain = text.isascii() or all(c.isascii() or c.isalpha() for c in set(text))
+        text = (ASCII_BETWEEN if plain else self.between).sub(rf"{END}\g<0>{END}", text)
+        for space in ASCII_SPACE:
+            text = text.replace(space, END + space)
+        return text + END
 
 
 _encoders: dict[tuple, TextEncoder] = {}

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from ..session import cut
 
 ROUNDS = 30
+# Partial sums that reach the driver, at most.
+SUMS = 32
 
 
 def refined_eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,15 +60,24 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _summed(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all rows of what ``part`` makes of a block of vectors, added up by Spark entry by entry."""
+    """The sum over all rows of what ``part`` makes of a block of vectors.
+
+    Every partition gives one row, rows are added up in SUMS groups, and the driver adds the groups' results.
+    """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(part(_matrix(b.column(0))).ravel() for b in batches if len(b))
         if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], vector)], ["total"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        return pa.table({"total": pa.array([_matrix(rows["total"].combine_chunks()).sum(axis=0).tolist()], vector)})
 
-    sums = vectors.mapInArrow(partial, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).orderBy("at")
-    return np.array([row["value"] for row in sums.collect()])
+    vector = pa.list_(pa.int64() if kind == "long" else pa.float64())
+    schema = f"total array<{kind}>"
+    group = F.pmod(F.spark_partition_id(), F.lit(SUMS))
+    sums = vectors.mapInArrow(partial, schema).groupBy(group.alias("sum")).applyInArrow(add, schema).collect()
+    return np.sum([row["total"] for row in sums], axis=0) if sums else np.zeros(0)
 
 
 def whiten(
