@@ -56,9 +56,19 @@ def text_status(text: Column | str, parsed: Column | str) -> Column:
     )
 
 
+# A JSON string as it stands, or a whole number written with a zero behind the point.
+_WHOLE_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]+)\.0(?![0-9E])'
+
+
 def canonical(v: Column | str) -> Column:
-    """Canonical JSON text of a variant: sorted keys, no blanks, strings unchanged."""
-    return F.to_json(col_(v))
+    """Canonical JSON text of a variant: sorted keys, no blanks, strings unchanged, 1e2 and 100.0 as 100."""
+    text = F.to_json(col_(v))
+    return F.when(text.contains(".0"), F.regexp_replace(text, _WHOLE_NUMBER, "$1$2")).otherwise(text)
+
+
+def nonempty(c: Column | str) -> Column:
+    """True when a text is neither NULL nor empty; blanks count as text."""
+    return F.coalesce(F.length(col_(c)) > 0, F.lit(False))
 
 
 def is_falsy(v: Column | str) -> Column:
@@ -72,7 +82,7 @@ def is_falsy(v: Column | str) -> Column:
 def value_text(v: Column | str) -> Column:
     """A variant as text: strings unchanged, everything else as canonical JSON."""
     v = col_(v)
-    j = F.to_json(v)
+    j = canonical(v)
     return F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string")).when(
         j.startswith('"'), v.cast("string")
     ).otherwise(j)
@@ -116,7 +126,7 @@ def text_list(v: Column | str) -> Column:
 
 def same_json(a: Column, b: Column) -> Column:
     """True when two variants hold the same JSON value; key order ignored, numbers by value, nulls equal."""
-    return F.coalesce(F.to_json(a), F.lit("null")) == F.coalesce(F.to_json(b), F.lit("null"))
+    return F.coalesce(canonical(a), F.lit("null")) == F.coalesce(canonical(b), F.lit("null"))
 
 
 def parse_properties(text: Column | str) -> Column:

@@ -147,6 +147,39 @@ def upsert(incoming: DataFrame, catalog: DataFrame, updated_at: Column) -> DataF
     )
 
 
+def replace(incoming: DataFrame, catalog: DataFrame, updated_at: Column) -> DataFrame:
+    """Every catalog row and every incoming key; an incoming entity takes the stored row's place whole.
+
+    What the incoming entity does not send is gone: a null title or icon, an empty team, no property or relation. Sent
+    nulls stay, a relation's single target becomes a list of one. ``incoming`` has one row per key; rows whose key does
+    not come in keep what they hold.
+    """
+    empty = F.parse_json(F.lit("{}"))
+    sent = incoming.select(
+        *KEY,
+        "title",
+        "icon",
+        F.coalesce("team", empty_texts()).alias("team"),
+        jsonx.canonical(F.coalesce("props", empty)).alias("properties"),
+        relations_json(incoming_relations("rels")).alias("relations"),
+        F.col("integration").alias("owner"),
+        updated_at.alias("updated_at"),
+        F.lit(False).alias("is_stub"),
+    )
+    kept = catalog.join(incoming.select(*KEY), KEY, "left_anti").select(
+        *KEY,
+        "title",
+        "icon",
+        F.coalesce("team", empty_texts()).alias("team"),
+        jsonx.canonical(F.to_variant_object(jsonx.parse_properties("properties"))).alias("properties"),
+        relations_json(F.coalesce(relation_map("relations"), F.create_map().cast("map<string,array<string>>"))).alias("relations"),
+        "owner",
+        "updated_at",
+        "is_stub",
+    )
+    return kept.unionByName(sent)
+
+
 def owned(catalog: DataFrame, owners: list[str], before: Column | None = None) -> DataFrame:
     """Catalog rows written by one of ``owners`` (exact match), optionally last updated before a time."""
     cond = F.col("owner").isin(owners)

@@ -7,6 +7,12 @@ the size of the frontier goes to the driver, to decide when to stop.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +20,6 @@ from .catalog import KEY, incoming_relations
 from ..session import cut
 from .config import small
 
-CHECKPOINT_EVERY = 1
-
 
 def declared_relations(blueprints: DataFrame) -> DataFrame:
     """(blueprint, relation, dst_blueprint, many, required) for every relation a blueprint declares."""
@@ -118,6 +122,46 @@ def cascade(seeds: DataFrame, edges: DataFrame, max_steps: int | None = None) ->
     return deleted
 
 
+def retire(candidates: DataFrame, remaining: DataFrame, blueprints: DataFrame) -> DataFrame:
+    """``blueprint, identifier, outcome, blockers`` for catalog rows that are to go without taking others along.
+
+    A row that stays keeps what it requires, and what is kept keeps what it requires in turn, so refusals spread along
+    required relations from ``remaining`` into ``candidates``. All that they do not reach is 'deleted', rows that only
+    require each other included: the largest set that breaks no required relation. The others are 'refused', with the
+    number of other rows that stay and require them. Each step follows one relation and carries only rows refused just
+    then; missing targets and relations that are optional or undeclared never refuse.
+    """
+    required = F.broadcast(declared_relations(blueprints).filter("required").select("blueprint", "relation", "dst_blueprint"))
+    going = candidates.select(*KEY, F.lit(True).alias("_going"))
+    rows = candidates.select(*KEY, "relations").unionByName(remaining.select(*KEY, "relations"))
+    needs = (
+        rows.select(*KEY, F.explode("relations").alias("r"))
+        .select(*KEY, F.col("r.name").alias("relation"), F.explode("r.targets").alias("target"))
+        .join(required, ["blueprint", "relation"])
+        .select(F.struct(*KEY).alias("source"), F.col("dst_blueprint").alias("blueprint"), F.col("target").alias("identifier"))
+        .join(going.drop("_going"), KEY, "left_semi")
+        .distinct()
+        .filter(F.col("source") != F.struct(*KEY))
+    )
+    needs = cut(
+        needs.join(going.select(F.struct(*KEY).alias("source"), "_going"), "source", "left").withColumn(
+            "_going", F.coalesce("_going", F.lit(False))
+        )
+    )
+    refused = fresh = cut(needs.filter(~F.col("_going")).select(*KEY).distinct())
+    inner = needs.filter("_going").select("source", *KEY)
+    while not fresh.isEmpty():
+        reached = inner.join(fresh.select(F.struct(*KEY).alias("source")), "source", "left_semi").select(*KEY).distinct()
+        fresh = cut(reached.join(refused, KEY, "left_anti"))
+        refused = refused.unionByName(fresh)
+    staying = refused.select(F.struct(*KEY).alias("source"), F.lit(True).alias("_stays"))
+    blockers = (
+        needs.join(staying, "source", "left").filter(~F.col("_going") | F.col("_stays")).groupBy(*KEY).agg(F.count("*").alias("blockers"))
+    )
+    judged = candidates.select(*KEY).join(blockers, KEY, "left").withColumn("blockers", F.coalesce("blockers", F.lit(0)))
+    return judged.select(*KEY, F.when(F.col("blockers") > 0, "refused").otherwise("deleted").alias("outcome"), "blockers")
+
+
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Topological level per node: 0 with no remaining targets, n when all targets sit below n.
 
@@ -203,60 +247,76 @@ def walk_to_root(nodes: DataFrame) -> DataFrame:
     )
 
 
-def flatten_tree(
-    roots: DataFrame,
-    node: str,
-    children: str,
-    node_id: str,
-    keep=None,
-    prune: bool = False,
-    max_depth: int = 64,
-) -> DataFrame:
-    """One row per node of the nested trees held in the VARIANT column ``node``, walked level by level.
-
-    ``children`` is the field holding a node's child array and ``node_id`` the
-    JSON path of its identifier. Each row keeps the other columns of its root and
-    gets ``node`` (without its children), ``parent_id`` (the identifier of
-    its direct parent, null for a root) and ``depth``. ``keep`` is a function
-    from a node column to a boolean: a rejected node is not emitted, and with
-    ``prune`` its subtree is not visited either (otherwise it is only
-    skipped). Each level is one explode, cut from its lineage; a tree deeper
-    than ``max_depth`` raises instead of looping on a cycle of references.
+@dataclass(frozen=True)
+class TreeShape:
+    """How one kind of nested tree is written, and which of its nodes are kept.
+
+    ``keep`` is the field that decides and the values that pass. A rejected node leaves out its whole subtree with
+    ``prune``, else only itself. ``keep_root`` keeps the root whatever it holds.
     """
-    from ..functions import jsonx
 
-    others = [c for c in roots.columns if c != node]
+    node_id: str
+    children: str
+    keep: tuple[str, frozenset]
+    prune: bool = False
+    keep_root: bool = False
 
-    def without_children(v):
-        m = jsonx.as_map(v)
-        return F.when(m.isNotNull(), F.to_variant_object(F.map_filter(m, lambda k, _: k != children))).otherwise(v)
 
-    frontier = cut(
-        roots.select(*others, F.col(node).alias("_node"), F.lit(None).cast("string").alias("parent_id"), F.lit(0).alias("depth"))
-    )
-    levels = []
-    depth = 0
-    while frontier.count() > 0:
-        if depth > max_depth:
-            raise ValueError(f"tree deeper than {max_depth} levels; a node may list an ancestor as a child")
-        kept = F.coalesce(keep(F.col("_node")), F.lit(False)) if keep is not None else F.lit(True)
-        frontier = frontier.withColumn("_kept", kept)
-        levels.append(
-            frontier.filter("_kept").select(*others, without_children(F.col("_node")).alias(node), "parent_id", "depth")
-        )
-        expand = frontier.filter("_kept") if prune else frontier
-        depth += 1
-        frontier = cut(
-            expand.select(
-                *others,
-                jsonx.value_text(jsonx.get("_node", node_id)).alias("parent_id"),
-                F.explode(jsonx.as_array(jsonx.get("_node", f"$.{children}"))).alias("_node"),
-            ).select(*others, "_node", "parent_id", F.lit(depth).alias("depth"))
-        )
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+# Nodes of one tree that are handed on at once.
+NODE_ROWS = 10_000
+
+
+def tree_nodes(payload: str, shape: TreeShape) -> Iterator[tuple[str | None, str | None, int, str | None]]:
+    """``node_id, parent_id, depth, name`` of the kept nodes of a tree in JSON text, parents before children.
+
+    Text that is no JSON object gives none. The walk keeps a list of open nodes instead of calling itself, so depth
+    costs nothing; a child that is no object is not a node.
+    """
+
+    def text(value) -> str | None:
+        if value is None or isinstance(value, str):
+            return value
+        return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+    try:
+        root = json.loads(payload)
+    except ValueError:
+        return
+    field, values = shape.keep
+    todo = [(root, None, 0)]
+    while todo:
+        node, parent, depth = todo.pop()
+        if not isinstance(node, dict):
+            continue
+        value, own = node.get(field), text(node.get(shape.node_id))
+        # 1 == True in Python, so the type is compared too.
+        kept = (shape.keep_root and not depth) or any(type(value) is type(v) and value == v for v in values)
+        if kept:
+            yield own, parent, depth, text(node.get("name"))
+        if kept or not shape.prune:
+            below = node.get(shape.children)
+            if isinstance(below, list):
+                todo.extend((child, own, depth + 1) for child in reversed(below))
+
+
+def flatten_trees(trees: DataFrame, shapes: dict[str, TreeShape]) -> DataFrame:
+    """``tree_seq, kind, node_id, parent_id, depth, name``: one row per kept node of every tree, of any depth.
+
+    ``trees`` has ``tree_seq``, ``kind`` and the tree as JSON text in ``payload``; kinds without a shape give no rows.
+    ``parent_id`` is the id of the node right above, kept or not, and ``depth`` counts all levels. Repeated ids and
+    trees keep their own rows. A tree is read by one task, as its text stands in one row, and its nodes leave in blocks.
+    """
+
+    def flat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for seq, kind, payload in zip(batch["tree_seq"], batch["kind"], batch["payload"]):
+                nodes = tree_nodes(payload, shapes[kind])
+                while block := list(islice(nodes, NODE_ROWS)):
+                    rows = pd.DataFrame(block, columns=["node_id", "parent_id", "depth", "name"])
+                    yield rows.assign(tree_seq=seq, kind=kind)
+
+    known = trees.filter(F.col("kind").isin(list(shapes)) & F.col("payload").isNotNull()).select("tree_seq", "kind", "payload")
+    return known.mapInPandas(flat, "tree_seq long, kind string, node_id string, parent_id string, depth int, name string")
 
 
 def protected(doomed: DataFrame, kept: DataFrame, incoming: DataFrame, blueprints: DataFrame) -> DataFrame:

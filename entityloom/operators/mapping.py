@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,17 @@ Expr = str | Column
 
 _QUOTED = re.compile(r"'(?:[^'\\]|''|\\.)*'")
 _STRICT = re.compile(r"(?i)\b(cast|element_at)(?=\s*\()")
-_TYPE = re.compile(r"\s*\w+(?:<\w+(?:<\w+>)?>|\([\d,\s]*\))?")
+_TYPE = re.compile(r"\s*\w+(?:\([\d,\s]*\))?")
+
+
+def _type_end(text: str, at: int) -> int:
+    """Where the type that starts at ``at`` ends; ``map<string,array<int>>`` counts as a whole."""
+    at = _TYPE.match(text, at).end()
+    depth = 0
+    while at < len(text) and (depth or text[at] == "<"):
+        depth += (text[at] == "<") - (text[at] == ">")
+        at += 1
+    return at
 
 
 def lenient(text: str) -> str:
@@ -59,11 +70,32 @@ def lenient(text: str) -> str:
                     break
         while start and re.match(r"[\w.:`'\[\]*]", text[start - 1]):
             start -= 1
-        kind = _TYPE.match(text, at + 2)[0]
-        text = f"{text[:start]}try_cast({text[start:at]} AS {kind.strip()}){text[at + 2 + len(kind):]}"
+        end = _type_end(text, at + 2)
+        text = f"{text[:start]}try_cast({text[start:at]} AS {text[at + 2:end].strip()}){text[end:]}"
     return re.sub(r"'(\d+)'", lambda m: quoted[int(m[1])], text)
 
 
+def null_on_failure(build):
+    """``build`` with ANSI mode off while it resolves its expressions.
+
+    Spark fixes at that point what an expression does on bad input. Divisions by zero, array look-ups past the end and
+    dates that do not parse then give NULL in the rows that hold them, however the session is set when the job runs.
+    Whole numbers too large for their type wrap around.
+    """
+
+    @wraps(build)
+    def resolved(records: DataFrame, *args, **kwargs):
+        conf = records.sparkSession.conf
+        ansi = conf.get("spark.sql.ansi.enabled")
+        conf.set("spark.sql.ansi.enabled", "false")
+        try:
+            return build(records, *args, **kwargs)
+        finally:
+            conf.set("spark.sql.ansi.enabled", ansi)
+
+    return resolved
+
+
 def expr(e: Expr) -> Column:
     """The Column of an expression; in SQL text a value of the wrong kind gives NULL instead of an error."""
     return F.expr(lenient(e)) if isinstance(e, str) else e
@@ -268,6 +300,7 @@ def _fan_out(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     return records.filter(F.col("kind").isin(kinds)).withColumn("_m", F.explode(ids))
 
 
+@null_on_failure
 def label_records(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     """One row per record and mapping of its integration and kind, before expansion.
 
@@ -296,6 +329,7 @@ def label_records(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     )
 
 
+@null_on_failure
 def map_records(records: DataFrame, mappings: list[Mapping], parse_all: bool = False) -> DataFrame:
     """Selected records, expanded and mapped; one row per record, mapping and element.
 
@@ -420,6 +454,7 @@ def entity_columns(mapped: DataFrame) -> DataFrame:
     )
 
 
+@null_on_failure
 def explode_items(records: DataFrame, mappings: list[Mapping]) -> DataFrame:
     """One row per element of each expanding mapping's array, before selection.
 

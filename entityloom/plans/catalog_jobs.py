@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import jsonx
+from ..functions.paths import resource_type_of_uri
 from ..operators import catalog as cat
 from ..operators import checks, graph
 from ..operators import mapping as mp
-from ..session import run_dir
+from ..session import cut, run_dir
+from ..sources.records import latest_by, object_records
+from ..sources.tables import read_table
 from . import common
 
 
@@ -179,3 +182,95 @@ def resolve_search(spark: SparkSession, folder: str) -> DataFrame:
     return j.select(
         "issue_key", F.when(F.col("_n") == 1, F.col("_user")).alias("user_identifier"), status.alias("status")
     )
+
+
+def replace_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog after a run in replace mode, written as a new table: nothing of a stored row survives its new version."""
+    replaced = cat.replace(common.incoming(spark, folder), common.catalog(spark, folder), common.run_at())
+    path = run_dir(spark, "catalog")
+    replaced.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).drop("updated_at")
+
+
+RETIRED = "git-sync"
+
+
+def retire_integration(spark: SparkSession, folder: str) -> DataFrame:
+    """Take an integration out of the catalog: which of its rows go, and which stay because others require them.
+
+    The remaining catalog is written as a new table.
+    """
+    catalog = cut(common.catalog(spark, folder))
+    candidates = cat.owned(catalog, [RETIRED])
+    remaining = catalog.filter(~F.col("owner").eqNullSafe(RETIRED))
+    judged = cut(graph.retire(candidates, remaining, common.blueprints(spark, folder)))
+    left = catalog.join(judged.filter("outcome = 'deleted'"), cat.KEY, "left_anti")
+    left.write.mode("errorifexists").parquet(run_dir(spark, "catalog"))
+    return judged
+
+
+def incident_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incident with the titles of the teams that own its service."""
+    path = [("service", "service"), ("teams", "team")]
+    return checks.mirror_path(common.catalog(spark, folder), "incident", path, F.col("title")).withColumnRenamed("values", "owner_teams")
+
+
+def link_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Each on-call service with its teams and repositories in the catalog.
+
+    Teams are those that the service lists. Repositories are titled like the service, or contain the first two parts of its
+    name: 'svc-cache-login' finds all whose title contains 'svc-cache-'.
+    """
+    services = object_records(spark, folder, "service").withColumn("_id", jsonx.get("raw", "$.id"))
+    services = latest_by(services.filter(~jsonx.is_falsy("_id")).withColumn("service_id", jsonx.value_text("_id")), "service_id")
+    name = jsonx.value_text(jsonx.get("raw", "$.name"))
+    listed = F.transform(jsonx.as_array(jsonx.get("raw", "$.teams")), lambda t: jsonx.value_text(jsonx.get(t, "$.id")))
+    services = cut(
+        services.select(
+            "service_id", listed.alias("listed"), F.nullif(name, F.lit("")).alias("name"), F.nullif(F.regexp_extract(name, "^[^-]*-[^-]*-", 0), F.lit("")).alias("stem")
+        )
+    )
+    catalog = common.catalog(spark, folder)
+
+    def rows(blueprint: str) -> DataFrame:
+        return catalog.filter((F.col("blueprint") == blueprint) & (F.col("identifier") != ""))
+
+    teams = (
+        services.select("service_id", F.explode("listed").alias("identifier"))
+        .join(rows("team").select("identifier"), "identifier")
+        .groupBy("service_id")
+        .agg(F.sort_array(F.collect_set("identifier")).alias("teams"))
+    )
+    repositories = rows("repository").select(F.col("identifier").alias("id"), F.col("title").alias("text"))
+    titled = repositories.groupBy(F.col("text").alias("name")).agg(F.collect_set("id").alias("titled"))
+    stems = services.select("stem").filter("stem is not null").distinct()
+    holding = checks.containing(repositories, stems).groupBy("stem").agg(F.collect_set("id").alias("holding"))
+    none = F.array().cast("array<string>")
+    return (
+        services.join(teams, "service_id", "left")
+        .join(titled, "name", "left")
+        .join(holding, "stem", "left")
+        .select(
+            "service_id",
+            F.coalesce("teams", none).alias("teams"),
+            F.sort_array(F.array_union(F.coalesce("titled", none), F.coalesce("holding", none))).alias("repositories"),
+        )
+    )
+
+
+# Trees of the sources: where a node's id and children stand, and which nodes become entities.
+TREES = {
+    "area": graph.TreeShape("identifier", "children", ("structureType", frozenset({"area"})), prune=True),
+    "portfolio": graph.TreeShape("key", "subViews", ("qualifier", frozenset({"VW", "SVW"})), keep_root=True),
+    "job_folder": graph.TreeShape("url", "jobs", ("buildable", frozenset({True}))),
+}
+
+
+def flatten_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas, portfolios and job folders as one row per node with its parent."""
+    return graph.flatten_trees(read_table(spark, folder, "nested_trees"), TREES)
+
+
+def resource_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type of every cloud resource, read from its hierarchical URI."""
+    return read_table(spark, folder, "resource_inventory").select("inventory_seq", resource_type_of_uri("resource_uri").alias("resource_type"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timex import ts_lit
 from ..operators.stats import exact_median
 from ..sources.tables import read_table
 
@@ -93,3 +94,24 @@ def usage_stats(spark: SparkSession, folder: str) -> DataFrame:
         "bytes_mean",
         F.coalesce("bytes_median", F.lit(0.0)).alias("bytes_median"),
     )
+
+
+# Namespaces whose cost all teams of a cluster share, and the month that is charged.
+SHARED = [IDLE, "kube-system"]
+CHARGED = ("2026-05-01T00:00:00Z", "2026-06-01T00:00:00Z")
+
+
+def team_chargeback(spark: SparkSession, folder: str) -> DataFrame:
+    """A month's cost per team: its own, and an even part of what each of its clusters shares.
+
+    Rows without a team label form a team of their own, null. A cluster's shared cost stays out if no team has rows there.
+    """
+    start, end = (ts_lit(t) for t in CHARGED)
+    alloc = read_table(spark, folder, "cost_allocations").filter((F.col("window_start") >= start) & (F.col("window_start") < end))
+    shared = F.coalesce(F.col("namespace").isin(SHARED), F.lit(False))
+    own = alloc.filter(~shared).groupBy("cluster", _first_label("team").alias("team")).agg(F.sum(_cost()).alias("own_cost"))
+    teams = own.groupBy("cluster").agg(F.count("*").alias("teams"))
+    parts = alloc.filter(shared).groupBy("cluster").agg(F.sum(_cost()).alias("shared")).join(teams, "cluster")
+    charged = own.join(parts.select("cluster", (F.col("shared") / F.col("teams")).alias("part")), "cluster", "left")
+    totals = charged.groupBy("team").agg(F.sum("own_cost").alias("own_cost"), F.sum(F.coalesce("part", F.lit(0.0))).alias("shared_cost"))
+    return totals.withColumn("total", F.col("own_cost") + F.col("shared_cost"))

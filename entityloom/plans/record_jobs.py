@@ -318,3 +318,19 @@ def fan_out_params(spark: SparkSession, folder: str) -> DataFrame:
     path = F.concat(F.lit(head), F.col("full_name"), F.lit(tail)) if sep else F.lit(CHILD_PATH_TEMPLATE)
     not_archived = F.coalesce(F.to_json(F.col("archived")) != "true", F.lit(True))
     return repos.filter(F.col("full_name").isNotNull() & (F.length("full_name") > 0) & not_archived).select("record_seq", "full_name", path.alias("path"))
+
+
+def discover_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """The users whom pull requests ask for a review, each once, with the pull request that named them first."""
+    nodes = jsonx.get("raw", "$.reviewRequests.nodes")
+    listed = F.when(jsonx.json_kind(nodes) == "array", jsonx.as_array(nodes)).otherwise(F.array(nodes))
+    found = object_records(spark, folder, "pull_request").select(
+        "record_seq", _text("$.repository.full_name").alias("full_name"), _text("$.number").alias("number"), F.posexplode(listed).alias("pos", "user")
+    )
+    found = found.withColumn("login", jsonx.value_text(jsonx.get("user", "$.login")))
+    found = found.filter((jsonx.json_kind("user") == "object") & jsonx.nonempty("login"))
+    stamps = ["__full_name", "__number"]
+    own = F.map_filter(jsonx.as_map("user"), lambda k, _: ~k.isin(stamps))
+    stamp = F.create_map(F.lit(stamps[0]), F.col("full_name").cast("variant"), F.lit(stamps[1]), F.col("number").cast("variant"))
+    first = found.groupBy("login").agg(F.min_by(F.struct("record_seq", "pos", "user", "full_name", "number"), F.struct("record_seq", "pos")).alias("first"))
+    return first.select("login", "first.*").select("login", "record_seq", "pos", jsonx.canonical(F.to_variant_object(F.map_concat(own, stamp))).alias("record"))

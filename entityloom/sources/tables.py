@@ -18,6 +18,8 @@ GROWING_TABLES = (
     "repo_files",
     "cost_allocations",
     "monitor_samples",
+    "resource_inventory",
+    "nested_trees",
 )
 
 

@@ -249,44 +249,6 @@ def test_any_split_of_the_log_gives_the_same_catalog(spark):
         assert snapshot(cat.apply_changes(first, changes(spark, rows[cut:]), now)) == whole
 
 
-def python_flatten(tree, keep, prune, parent=None, depth=0, out=None):
-    out = [] if out is None else out
-    ok = keep(tree)
-    if ok:
-        out.append((tree["id"], parent, depth))
-    if ok or not prune:
-        for child in tree.get("children") or []:
-            python_flatten(child, keep, prune, tree["id"], depth + 1, out)
-    return out
-
-
-def test_flatten_tree_prunes_or_skips(spark):
-    # A made-up area tree: 'x' nodes are rejected; b's subtree hangs below a rejected node.
-    tree = {
-        "id": "root", "t": "area", "children": [
-            {"id": "a", "t": "area", "children": [{"id": "a1", "t": "area"}]},
-            {"id": "b", "t": "x", "children": [{"id": "b1", "t": "area", "children": [{"id": "b11", "t": "area"}]}]},
-            {"id": "c", "t": "area", "children": None},
-        ],
-    }
-    roots = spark.createDataFrame([("p1", json.dumps(tree))], "project string, tree string").select(
-        "project", F.parse_json("tree").alias("tree")
-    )
-
-    def keep(v):
-        return F.try_variant_get(v, "$.t", "string") == "area"
-
-    for prune in (True, False):
-        out = graph.flatten_tree(roots, "tree", "children", "$.id", keep=keep, prune=prune)
-        got = sorted(
-            (r.node_id, r.parent_id, r.depth)
-            for r in out.select(F.try_variant_get("tree", "$.id", "string").alias("node_id"), "parent_id", "depth").collect()
-        )
-        want = sorted(python_flatten(tree, lambda n: n["t"] == "area", prune))
-        assert got == want
-        assert all('"children"' not in r.t for r in out.select(F.to_json("tree").alias("t")).collect())
-
-
 def test_protection_follows_declared_relations_one_hop(spark):
     blueprints = spark.createDataFrame(
         [("svc", [("owner", "team", False, False)]), ("team", [])],

@@ -1,5 +1,7 @@
 """Mapping step on hand-built records: selector verdicts, falsy keys, expansion and last-wins keys."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from entityloom.operators import mapping as mp
@@ -143,3 +145,30 @@ def test_sources_of_a_kind_and_catch_all_ones(spark):
     )
     with pytest.raises(ValueError):
         mp.map_resources({"repo": [typed]}, [mapping, other])
+
+
+FAILING = [
+    "raw:a::int / raw:b::int",
+    "raw:a::int % raw:b::int",
+    "(raw:l::array<int>)[3]",
+    "split(raw:s::string, '-')[1]",
+    "element_at(raw:l::array<int>, 5)",
+    "to_timestamp(raw:s::string)",
+    "to_date(raw:s::string, 'yyyy')",
+    "int(raw:s::string)",
+    "raw:s::array<int>",
+    "cast(raw:s AS timestamp)",
+]
+
+
+def test_failing_expressions_give_null_and_not_an_error(spark):
+    payload = '{"id": "x", "a": 1, "b": 0, "l": [1], "s": "text", "tags": {"k": "v"}}'
+    rows = parse_records(spark.createDataFrame([(1, "i", "k", payload)], "record_seq long, integration string, kind string, payload string"))
+    properties = tuple((f"p{i}", e) for i, e in enumerate(FAILING)) + (("tags", "raw:tags::map<string,string>"),)
+    mapping = mp.Mapping("i", "k", 0, "true", "raw:id", "'thing'", properties=properties)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    sent = json.loads(mp.map_entities(rows, [mapping]).select(F.to_json("props").alias("p")).first()["p"])
+    assert sent == {f"p{i}": None for i in range(len(FAILING))} | {"tags": {"k": "v"}}
+    selectors = [mp.Mapping("i", "k", i, f"({e}) IS NULL AND ({e}) = ({e})", "raw:id", "'thing'") for i, e in enumerate(FAILING)]
+    assert {r["status"] for r in mp.label_records(rows, selectors).collect()} == {"error"}
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
