@@ -20,7 +20,7 @@ def _text(path: str):
 def team_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Each team with its root, depth and root-to-team path, following parent links."""
     teams = object_records(spark, folder, "team").withColumn("_id", _text("$.id"))
-    teams = latest_by(teams.filter(jsonx.nonblank("_id")), "_id")
+    teams = latest_by(teams.filter(jsonx.nonempty("_id")), "_id")
     nodes = teams.select(F.col("_id").alias("node_id"), _text("$.parent.id").alias("parent_id"))
     out = graph.walk_to_root(nodes)
     return out.select(

@@ -97,3 +97,70 @@ def test_changes_of_every_route_reach_the_catalog(spark):
     assert {live[k].owner for k in changed & live.keys()} >= {"git-sync", "tracker-sync", "oncall-sync"}
     assert all(applied.get(k) == live.get(k) for k in changed)
     assert any(k[0] == "cloud_resource" and applied.get(k) != start.get(k) for k in applied.keys() | start.keys())
+
+
+def pull_requests_by_force(spark, folder):
+    """Every event of every pull request applied one after another."""
+    import json
+
+    from entityloom.streaming import webhooks as wh
+
+    queue = spark.read.parquet(f"{folder}/queue_entries.parquet").dropDuplicates(["entry_id"])
+    routes = spark.read.parquet(f"{folder}/webhook_routes.parquet").filter("integration = 'git-sync'")
+    checked = wh.verify(wh.events(queue, routes), event_jobs.SIGNATURE_PREFIXES).filter("accepted").collect()
+    stored = spark.read.parquet(f"{folder}/catalog_entities.parquet").filter("blueprint = 'pull_request'").collect()
+    rows = {r.identifier: (r.title, r.owner, None) for r in stored}
+    for event in sorted(checked, key=lambda e: (int(e.queued_at_ns), e.entry_id)):
+        body = json.loads(event.body)
+        record = body.get("pull_request")
+        if body.get("resource") != "pull_request" or not isinstance(record, dict) or not record.get("id"):
+            continue
+        key = str(record["id"])
+        if body.get("action") not in ("closed", "deleted"):
+            rows[key] = (record.get("title"), "git-sync", event.entry_id)
+        elif key in rows and rows[key][1] == "git-sync":
+            del rows[key]
+    return rows
+
+
+def test_live_pull_requests_do_not_depend_on_batches_or_their_order(spark):
+    from conftest import data_root
+
+    from entityloom.plans import stream_sync_jobs
+
+    src = data_root() / "sf0.01"
+    want = pull_requests_by_force(spark, str(src))
+
+    def found(df):
+        return {r.identifier: (r.title, r.owner, r.last_entry) for r in df.collect()}
+
+    assert found(stream_sync_jobs.live_pull_requests(spark, str(src))) == want
+    folder = tempfile.mkdtemp(prefix="pulls-")
+    copy_tables(spark, src, folder)
+    queue = [tuple(r) for r in spark.read.parquet(str(src / "queue_entries.parquet")).select(*[c.split()[0] for c in QUEUE_SCHEMA.split(", ")]).collect()]
+    state = "pulls-" + Path(folder).name
+    for part in (queue[1::2] + queue[:50], queue[::2]):  # later deliveries first, some of them twice
+        append(spark, folder, part)
+        last = stream_sync_jobs.live_pull_requests(spark, folder, state=state)
+    assert found(last) == want
+
+
+def test_a_batch_rewrites_only_its_buckets_and_can_run_again(spark):
+    from pyspark.sql import functions as F
+
+    from entityloom.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-") + "/t", ["k"], "k long, n long", buckets=16)
+    assert table.read().count() == 0 and not table.exists()
+
+    def add(rows, changes):
+        return rows.unionByName(changes).groupBy("k").agg(F.sum("n").alias("n")).filter("n != 0")
+
+    def frame(rows):
+        return spark.createDataFrame(rows, "k long, n long")
+
+    table.merge(frame([(i, i) for i in range(100)]), 0, add)
+    for _ in range(2):  # the second time as after a failure
+        table.merge(frame([(5, 10), (6, -6), (200, 1)]), 1, add)
+    assert {tuple(r) for r in table.read().collect()} == {(i, i) for i in range(1, 100) if i not in (5, 6)} | {(5, 15), (200, 1)}
+    assert len([v for v in table._versions().values() if v == 1]) <= 3
