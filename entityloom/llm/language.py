@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,11 @@ ROWS_AT_ONCE = 1024
 
 # Bytes that are letters or parts of them in UTF-8.
 LETTER = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
-_HAS_LETTER = re.compile(r"[^\W\d_]").search
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; signs such as '²' and '½' are numbers."""
+    return any(map(str.isalpha, text))
 
 
 def text_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +57,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """``lang`` and ``score`` of each text; UNDETERMINED and 0 without a letter."""
         lang, score = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        told = [i for i, t in enumerate(texts) if t and _HAS_LETTER(t)] if self.languages else []
+        told = [i for i, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         while told:
             # As many texts at a time as hold a few MB.
             some, size = [], 0

@@ -279,3 +279,9 @@ def test_classifiers_on_invented_languages_and_insults(spark):
     scores = fit_toxicity_model(train).score(test).select("row.toxic", "score").collect()
     assert sum((r.score >= 0.5) != bool(r.toxic) for r in scores) <= 4
     assert fit_toxicity_model(train.filter("toxic = 0")).score(odd).filter("score != 0").count() == 0
+
+
+def test_number_signs_are_no_letters():
+    from entityloom.llm.language import has_letter
+
+    assert [has_letter(t) for t in ("²", "½ 3", "٣ _", "ª", "1a", "é", "中", "")] == [False, False, False, True, True, True, True, False]
