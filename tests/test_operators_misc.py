@@ -9,6 +9,7 @@ import json
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from entityloom.functions import paths
@@ -36,15 +37,38 @@ def test_asof_matches_brute_force_with_a_hot_key(spark):
     assert got == want
 
 
-def test_running_index_is_a_dense_position(spark):
+@pytest.mark.parametrize("direction", ["backward", "forward"])
+@pytest.mark.parametrize("strict", [False, True])
+def test_asof_directions_with_most_rows_at_one_time(spark, direction, strict):
+    rnd = random.Random(3)
+    base = dt.datetime(2026, 1, 1)
+    # Most rows share one key and one minute; some keys and times are null.
+    some = lambda: (rnd.choice(["hot"] * 6 + ["a", None]), rnd.choice([base] * 5 + [None] + [base + dt.timedelta(minutes=m) for m in range(-3, 4)]))
+    right = [(*some(), i) for i in range(300)]
+    left = [(*some(), i) for i in range(200)]
+    r, lf = (spark.createDataFrame(rows, "k string, t timestamp, id int") for rows in (right, left))
+    got = {row.id: row.match and row.match.id for row in ordered.asof(lf, r, ["k"], "t", "t", ["id"], direction, strict).collect()}
+    back = direction == "backward"
+    near = lambda a, b: (a < b if strict else a <= b) if back else (a > b if strict else a >= b)
+    for k, t, i in left:
+        found = [(rt, n) for rk, rt, n in right if rk == k and rt and t and near(rt, t)]
+        assert got[i] == ((max if back else min)(found)[1] if found else None)
+    assert len(got) == len(left)
+
+
+def test_running_index_and_previous_row_by_position(spark):
     rnd = random.Random(9)
     base = dt.datetime(2026, 1, 1)
-    rows = [(rnd.choice("xy"), base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 5)), i) for i in range(200)]
+    # One key has most rows, nearly all at one time.
+    rows = [(rnd.choice(["x"] * 8 + ["y", None]), base + dt.timedelta(minutes=max(0, rnd.randrange(100) - 90)), i) for i in range(400)]
     df = spark.createDataFrame(rows, "k string, t timestamp, id int")
     got = {r.id: r._idx for r in ordered.running_index(df, ["k"], ["t", "id"]).collect()}
-    for k in "xy":
-        mine = sorted((t, i) for kk, t, i in rows if kk == k)
-        assert [got[i] for _, i in mine] == list(range(1, len(mine) + 1))
+    before = {r.id: r.previous for r in ordered.previous(df, ["k"], ["t", "id"], F.when(F.col("id") % 7 > 0, F.col("id"))).collect()}
+    for k in ("x", "y", None):
+        mine = [i for _, i in sorted((t, i) for kk, t, i in rows if kk == k)]
+        assert [got[i] for i in mine] == list(range(1, len(mine) + 1))
+        assert [before[i] for i in mine] == [None, *[i if i % 7 else None for i in mine[:-1]]]
+    assert ordered.running_index(df.limit(0), ["k"], ["t"]).isEmpty() and ordered.previous(df.limit(0), ["k"], ["t"], F.col("id")).isEmpty()
 
 
 def test_exact_median_matches_statistics(spark):
