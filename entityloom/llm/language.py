@@ -72,12 +72,14 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAIN_ROWS) -> LanguageModel:
     """Learn from about ``rows`` of the labelled documents, the same number from every language.
 
-    Rows without a language or text are left out. Which documents and which of their windows are taken follows from a
-    hash of the text, so a run can be repeated. Without any labelled row the model knows no language.
+    Rows without a language or text are left out, and copies of a text count once. Which documents and which of their
+    windows are taken follows from a hash of the text, so a run can be repeated. Without any labelled row the model knows
+    no language.
     """
     text, lang = F.col("_text"), F.col("_lang")
     known = labelled.select(F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang")).filter(lang.isNotNull() & (F.length(text) > 0))
-    counts = {r["_lang"]: r["count"] for r in known.groupBy("_lang").count().collect()}
+    texts = known.select("_lang", F.xxhash64(text)).distinct()
+    counts = {r["_lang"]: r["count"] for r in texts.groupBy("_lang").count().collect()}
     if not counts:
         return LanguageModel([], None)
     languages = sorted(counts)
@@ -85,7 +87,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     places = [F.pmod(F.xxhash64(text, F.lit(i)), F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1 for i in range(TRAIN_WINDOWS)]
     taken = known.filter(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000).select(
         "_lang", F.array(*[F.substring(text, p, F.lit(WINDOW)) for p in places]).alias("parts")
-    )
+    ).distinct()
     sample = sorted((r["_lang"], p) for r in taken.collect() for p in r["parts"])
     windows = np.stack([np.frombuffer(p.encode()[:WINDOW].ljust(WINDOW, b"\0"), dtype=np.uint8) for _, p in sample]) if sample else []
     labels = np.array([languages.index(k) for k, _ in sample])

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from ..session import cut
 
-ROUNDS = 60
 TOLERANCE = 1e-4
+# Gradient steps between two looks at whether they still help, after which the rates are written down.
+STEPS_AT_ONCE = 30
+# A miss that such a run of steps leaves above this share of itself is as small as it gets.
+STALLED = 0.9
 
 
 def text_measures(text: str | Column) -> tuple[Column, Column]:
@@ -57,43 +60,50 @@ def posterior(measures: str, domains: list[tuple]) -> Column:
     return F.transform(scaled, lambda x: x / F.aggregate(scaled, F.lit(0.0), lambda a, b: a + b))
 
 
-def fit_rates(soft: DataFrame, targets: list[float], total: float | None = None) -> tuple[list[list[float]], list[float], list[float]]:
-    """The gradient steps that lead the rates of ``soft`` (tokens, p) to the targeted tokens, the targets and the result.
+def fit_rates(soft: DataFrame, targets: list[float], total: float | None = None) -> tuple[DataFrame, list[float], list[float]]:
+    """``soft`` (tokens, p) with each document's ``rate``, and the tokens of every domain that were wanted and reached.
 
     ``targets`` are the domains' wanted shares. ``total`` is the wanted number of tokens, by default the most that needs no
-    domain to be repeated. Misses count relative to a domain's own tokens, for which a step of one always descends.
+    domain to be repeated. Misses count relative to a domain's own tokens, for which a step of one always descends. The
+    steps end when the largest miss is within TOLERANCE of the total, or when they no longer make it smaller, as when
+    domains overlap too much to be told apart.
     """
     k = range(len(targets))
-    sums = lambda rate: soft.agg(*[F.coalesce(F.sum(F.col("tokens") * rate * F.col("p")[d]), F.lit(0.0)) for d in k]).first()
-    own = [float(x) for x in sums(F.lit(1.0))]
+    sums = lambda rows, rate: [float(x) for x in rows.agg(*[F.coalesce(F.sum(F.col("tokens") * rate * F.col("p")[d]), F.lit(0.0)) for d in k]).first()]
+    rated = soft.withColumn("rate", F.lit(1.0))
+    own = sums(rated, F.col("rate"))
     scale = sum(t for t, x in zip(targets, own) if x > 0) or 1.0
     shares = [t / scale if x > 0 else 0.0 for t, x in zip(targets, own)]
     if total is None:
         total = min((x / t for t, x in zip(shares, own) if t > 0), default=0.0)
-    wanted, now, steps = [t * total for t in shares], own, []
-    while len(steps) < ROUNDS and max((abs(a - b) for a, b in zip(now, wanted)), default=0) > TOLERANCE * max(total, 1):
-        steps.append([(a - b) / x if x > 0 else 0.0 for a, b, x in zip(now, wanted, own)])
-        now = [float(x) for x in sums(rate_after(steps))]
-    return steps, wanted, now
-
-
-def rate_after(steps: list[list[float]], p: str = "p") -> Column:
-    """A document's rate after the gradient steps: each is followed by a projection onto rates of zero and more."""
-    if not steps:
-        return F.lit(1.0)
+    wanted, now = [t * total for t in shares], own
+    miss = lambda: max((abs(a - b) for a, b in zip(now, wanted)), default=0.0)
+    close, before = TOLERANCE * max(total, 1), math.inf
+    while close < miss() <= STALLED * before:
+        before, steps = miss(), []
+        while len(steps) < STEPS_AT_ONCE and miss() > close:
+            steps.append([(a - b) / x if x > 0 else 0.0 for a, b, x in zip(now, wanted, own)])
+            now = sums(rated, rate_after(steps))
+        rated = cut(rated.withColumn("rate", rate_after(steps)))
+    return rated, wanted, now
+
+
+def rate_after(steps: list[list[float]], p: str = "p", rate: str = "rate") -> Column:
+    """A document's rate after more gradient steps: each is followed by a projection onto rates of zero and more."""
     line = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
     slope = lambda step: F.aggregate(F.zip_with(F.col(p), step, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(line, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - slope(step)))
+    return F.aggregate(line, F.col(rate), lambda now, step: F.greatest(F.lit(0.0), now - slope(step)))
 
 
 def document_rates(
     docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, text_hash, tokens, domain, p, rate, copies`` for every row of ``docs``.
+    """``doc_id, text_hash, tokens, domain, p, rate, copies, wanted, reached`` for every row of ``docs``.
 
     ``labelled`` has ``id_col`` and ``domain``; rows with a null or untargeted domain are left out. ``domain`` is a document's
     likeliest, ``p`` maps domains to probabilities. ``copies`` is the rate rounded up or down by a hash of id and text, so that
-    the expected number is the rate. Tokens are counted as words. A null text is an empty one. Without any labelled
+    the expected number is the rate. ``wanted`` and ``reached`` map the domains to tokens, the same in every row: where they
+    differ, the domains overlap too much for the targets. Tokens are counted as words. A null text is an empty one. Without any labelled
     document every rate is one.
     """
     measures = text_measures(F.col(text_col))
@@ -101,12 +111,17 @@ def document_rates(
     marks = labelled.select(F.col(id_col).alias("marked"), "domain").filter(F.col("domain").isin(list(targets)))
     domains = learn_domains(rows.join(marks, F.col("doc_id") == F.col("marked")))
     if not domains:
-        return rows.select("doc_id", "text_hash", "tokens", F.lit(None).cast("string").alias("domain"), F.lit(None).cast("map<string,double>").alias("p"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
+        none = F.lit(None).cast("map<string,double>")
+        return rows.select(
+            "doc_id", "text_hash", "tokens", F.lit(None).cast("string").alias("domain"), none.alias("p"),
+            F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), none.alias("wanted"), none.alias("reached"),
+        )
     soft = cut(rows.select("doc_id", "text_hash", "tokens", posterior("measures", domains).alias("p")))
-    steps, _, _ = fit_rates(soft, [targets[d[0]] for d in domains], total)
+    rated, wanted, reached = fit_rates(soft, [targets[d[0]] for d in domains], total)
     names = F.array(*[F.lit(d[0]) for d in domains])
     chance = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1_000_000)) / 1_000_000
-    return soft.withColumn("rate", rate_after(steps)).select(
+    tokens = lambda sums: F.map_from_arrays(names, F.array(*map(F.lit, sums)))
+    return rated.select(
         "doc_id",
         "text_hash",
         "tokens",
@@ -114,6 +129,8 @@ def document_rates(
         F.map_from_arrays(names, "p").alias("p"),
         "rate",
         F.floor(F.col("rate") + chance).cast("int").alias("copies"),
+        tokens(wanted).alias("wanted"),
+        tokens(reached).alias("reached"),
     )
 
 

@@ -138,12 +138,13 @@ class ToxicityModel:
 def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Learn from about ``rows`` of the labelled documents at most, chosen by a hash of their text.
 
-    Rows with a null label are left out. Without rows of both labels every score is the share of toxic rows (0 for none).
+    Rows with a null label are left out, and copies of a text with the same label count once. A null text is an empty one.
+    The lexicon holds at most LEXICON_TERMS terms, those in most toxic documents. Without rows of both labels every score is the share of toxic rows (0 for none).
     """
     known = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    total = known.count()
+    total = known.select(F.xxhash64("text"), "toxic").distinct().count()
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = cut(known.filter(part < int(min(1.0, rows / max(1, total)) * 1_000_000)))
+    sample = cut(known.filter(part < int(min(1.0, rows / max(1, total)) * 1_000_000)).distinct())
     toxic, taken = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < taken:
         return ToxicityModel(TextFeatures([]), None, None, toxic / max(1, taken))
@@ -154,5 +155,7 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: s
     fit_on, calibrate_on = given.filter("third != 2"), given.filter("third != 0")
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=7).fit(fit_on)
     raw = trees.transform(calibrate_on).select("toxic", vector_to_array("probability")[1].alias("raw"))
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(raw)
+    # Equal scores are one weighted row each: few features leave many texts with the same one.
+    weighed = raw.groupBy("raw", "toxic").agg(F.count("*").cast("double").alias("weight"))
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated", weightCol="weight").fit(weighed)
     return ToxicityModel(features, trees, calibration, toxic / taken)

@@ -90,9 +90,10 @@ def nearest(
     Both tables have ``id_col`` and ``vector_col``. The score is the Euclidean distance in double precision, nearest first,
     ties to the smaller id; rows with the query's own id are left out, and a query with fewer candidates gets them all.
     Vectors that are null, zero or hold null or non-finite numbers take no part, and only vectors of equal length meet.
+    An id that stands in several rows counts once, with the smallest of its vectors.
     Shards of about SHARD_ROWS vectors meet blocks of about QUERY_ROWS queries, each pair in a task of bounded size.
     """
-    vectors, asked = usable_vectors(table, id_col, vector_col), usable_vectors(queries, id_col, vector_col)
+    vectors, asked = (usable_vectors(rows, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")) for rows in (table, queries))
     shards, blocks = (max(1, -(-x.count() // n)) for x, n in ((vectors, SHARD_ROWS), (asked, QUERY_ROWS)))
 
     def dealt(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:

@@ -186,6 +186,8 @@ def test_nearest_vectors_against_brute_force(spark):
         away[q] = np.inf
         assert found[q] == np.lexsort((np.arange(1000), away))[:7].tolist()
     assert len(found) == 20
+    twice = vptree.nearest(table.union(table), table.filter("vec_id in (0, 50)").union(table.filter("vec_id = 0")), 7).orderBy("query_id", "rank")
+    assert [r.vec_id for r in twice.collect()] == found[0] + found[50]
 
 
 def test_anchors_of_a_passage_do_not_depend_on_its_surroundings(spark, docs):
@@ -263,6 +265,28 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mix_documents(docs, labels.limit(0), {"prose": 1.0}).count() == docs.count()
 
 
+def test_targets_of_overlapping_domains_are_met_or_the_miss_is_told(spark):
+    rng = random.Random(4)
+    chance = [rng.uniform(0.3, 0.7) for _ in range(400)]
+    soft = spark.createDataFrame([(rng.randrange(1, 50), [p, 1 - p]) for p in chance], "tokens long, p array<double>")
+    for target, met in ((0.55, True), (0.9, False)):  # no document is in the first domain by more than 0.7
+        rated, wanted, reached = mixing.fit_rates(soft, [target, 1 - target])
+        sums = rated.agg(*[F.sum(F.expr(f"tokens * rate * p[{d}]")) for d in (0, 1)]).first()
+        assert list(sums) == pytest.approx(reached)
+        assert (max(abs(a - b) for a, b in zip(wanted, reached)) <= 1e-3 * sum(wanted)) == met
+        assert rated.filter("rate < 0").isEmpty()
+
+
+def test_copies_of_a_text_do_not_crowd_out_other_training_rows(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(words(rng, 30, "abcde"), "ab") for _ in range(300)] + [("vwx yz " * 30, "xy")] * 900 + [(words(rng, 30, "vwxyz"), "xy") for _ in range(300)]
+    seen = []
+    monkeypatch.setattr("entityloom.llm.language.ByteTagger.fit", lambda self, windows, labels, weights: seen.append(labels) or self)
+    fit_language_model(spark.createDataFrame(rows, "text string, lang string"), rows=200)
+    first, second = np.bincount(seen[0]).tolist()
+    assert 0.5 < first / second < 2 and first + second < 4 * 300
+
+
 def test_classifiers_on_invented_languages_and_insults(spark):
     rng = random.Random(9)
     rows = []
