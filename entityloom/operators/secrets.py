@@ -107,6 +107,8 @@ mask_json_udf = F.pandas_udf(_mask_json, T.StringType())
 def mask_json(text: Column) -> Column:
     """A JSON text with secrets masked in its string values at any depth; keys are kept.
 
-    Text that is not JSON is masked as plain text.
+    Text that is not JSON is masked as plain text. Only texts that may hold a secret are parsed: those with a match as they
+    stand, an escaped character, or one beyond ASCII, where the two kinds of regular expressions differ.
     """
-    return F.coalesce(mask_json_udf(text), mask_text(text))
+    suspect = text.rlike(combined_pattern()) | text.rlike(r"[\\]|[^\x00-\x7F]")
+    return F.coalesce(mask_json_udf(F.when(suspect, text)), mask_text(text))

@@ -62,7 +62,7 @@ def _stale_with_gate(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]
     catalog = common.catalog(spark, folder)
     owned = cat.owned(catalog, sorted({m.integration for m in ms}), common.run_at())
     produced = mp.map_entities(recs, ms).select(*cat.KEY)
-    stale = cat.stale(owned, produced).persist()
+    stale = cut(cat.stale(owned, produced).select(*cat.KEY))
     errors = mp.label_records(recs, ms).filter(F.col("status") == "error").count()
     gate = cat.delete_gate(stale.count(), owned.count(), errors, common.DELETE_THRESHOLD)
     return stale, gate
