@@ -167,6 +167,10 @@ def retire(candidates: DataFrame, remaining: DataFrame, blueprints: DataFrame) -
     return judged.select(*KEY, F.when(F.col("blockers") > 0, "refused").otherwise("deleted").alias("outcome"), "blockers")
 
 
+# Levels that are found before their rows are written as one table.
+LEVELS_AT_ONCE = 50
+
+
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Topological level per node: 0 with no remaining targets, n when all targets sit below n.
 
@@ -174,40 +178,28 @@ def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     identifier, target) where target is an identifier, matched to every node
     with that identifier. Nodes on or behind a cycle keep a null level.
     """
-    node_ids = nodes.select(F.col("identifier").alias("target")).distinct()
+    nodes = nodes.select(*KEY).distinct()
     e = (
         edges.filter(F.col("target") != F.col("identifier"))
-        .join(node_ids, "target", "left_semi")
+        .select(*KEY, "target")
         .join(nodes.select(F.col("blueprint").alias("tb"), F.col("identifier").alias("target")), "target")
-        .select(*KEY, F.col("tb"), "target")
         .distinct()
     )
-    out_deg = e.groupBy(*KEY).agg(F.count("*").alias("remaining"))
-    state = _cut(
-        nodes.select(*KEY).distinct().join(out_deg, KEY, "left").select(
-            *KEY, F.coalesce("remaining", F.lit(0)).alias("remaining"), F.lit(None).cast("int").alias("level")
-        )
-    )
-    level = 0
-    while True:
-        ready = state.filter(F.col("level").isNull() & (F.col("remaining") == 0))
-        if ready.count() == 0:
-            break
-        ready = ready.select(*KEY)
-        done_now = ready.select(F.col("blueprint").alias("tb"), F.col("identifier").alias("target"))
-        freed = e.join(done_now, ["tb", "target"]).groupBy(*KEY).agg(F.count("*").alias("freed"))
-        marked = ready.withColumn("_now", F.lit(True))
-        state = _cut(
-            state.join(marked, KEY, "left")
-            .join(freed, KEY, "left")
-            .select(
-                *KEY,
-                (F.col("remaining") - F.coalesce("freed", F.lit(0))).alias("remaining"),
-                F.when(F.col("_now"), F.lit(level)).otherwise(F.col("level")).alias("level"),
-            )
-        )
+    e = cut(e.join(e.groupBy(*KEY).agg(F.count("*").alias("needed")), KEY))
+    fresh = cut(nodes.join(e.select(*KEY).distinct(), KEY, "left_anti"))
+    placed, level = fresh.withColumn("level", F.lit(0)), 0
+    # Only nodes with some of their targets placed are carried along; the others wait in the edges.
+    waiting = fresh.limit(0).select(*KEY, F.lit(0).cast("long").alias("needed"), F.lit(0).cast("long").alias("met"))
+    while not fresh.isEmpty():
         level += 1
-    return state.select(*KEY, "level")
+        below = fresh.select(F.col("blueprint").alias("tb"), F.col("identifier").alias("target"))
+        freed = e.join(below, ["tb", "target"]).select(*KEY, "needed", F.lit(1).cast("long").alias("met"))
+        touched = cut(waiting.unionByName(freed).groupBy(*KEY, "needed").agg(F.sum("met").alias("met")))
+        fresh, waiting = touched.filter("met = needed").select(*KEY), touched.filter("met < needed")
+        placed = placed.unionByName(fresh.withColumn("level", F.lit(level)))
+        if level % LEVELS_AT_ONCE == 0:
+            placed = cut(placed)
+    return nodes.join(placed, KEY, "left").select(*KEY, "level")
 
 
 def walk_to_root(nodes: DataFrame) -> DataFrame:
