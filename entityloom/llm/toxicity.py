@@ -142,7 +142,8 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: s
     The lexicon holds at most LEXICON_TERMS terms, those in most toxic documents. Without rows of both labels every score is the share of toxic rows (0 for none).
     """
     known = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    total = known.select(F.xxhash64("text"), "toxic").distinct().count()
+    # Copies count here, as telling them apart would move all texts: with many copies, fewer than ``rows`` texts are taken.
+    total = known.count()
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     sample = cut(known.filter(part < int(min(1.0, rows / max(1, total)) * 1_000_000)).distinct())
     toxic, taken = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
