@@ -93,7 +93,7 @@ def _entity_change_columns(df: DataFrame) -> DataFrame:
 def audit_changes(batch: DataFrame, routes: DataFrame) -> DataFrame:
     """Cloud audit deliveries of one batch as catalog changes of cloud resources."""
     evts = wh.events(batch.dropDuplicates(["entry_id"]), routes).filter(F.col("integration") == event_jobs.AUDIT_ROUTE)
-    b = evts.withColumn("_b", F.try_parse_json("body")).filter(jsonx.json_kind("_b") == "object")
+    b = wh.with_body(evts).filter(jsonx.json_kind("_b") == "object")
     name = jsonx.value_text(jsonx.get("_b", "$.detail.eventName"))
     action = F.lit(None).cast("string")
     for prefix, act in reversed(event_jobs.AUDIT_ACTIONS):

@@ -3,7 +3,10 @@
 import tempfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from entityloom.plans import event_jobs
+from entityloom.streaming import webhooks
 
 QUEUE_SCHEMA = (
     "entry_id string, event_id string, queued_at_ns string, webhook_path string, headers string, payload string"
@@ -164,3 +167,13 @@ def test_a_batch_rewrites_only_its_buckets_and_can_run_again(spark):
         table.merge(frame([(5, 10), (6, -6), (200, 1)]), 1, add)
     assert {tuple(r) for r in table.read().collect()} == {(i, i) for i in range(1, 100) if i not in (5, 6)} | {(5, 15), (200, 1)}
     assert len([v for v in table._versions().values() if v == 1]) <= 3
+
+
+def test_a_body_is_parsed_once_however_many_rules_read_it(spark, capsys):
+    bodies = [("a", "git", '{"items": [1, {"k": 2}]}'), ("b", "git", '{"items": null}'), ("c", "git", "[1]"), ("d", "git", "{"), ("e", "git", None)]
+    events = spark.createDataFrame(bodies, "entry_id string, integration string, body string")
+    found = webhooks.unwrap(events, {"git": F.try_variant_get("_b", "$.items", "variant")}).select("entry_id", "pos", F.to_json("record").alias("r"))
+    assert sorted(map(tuple, found.collect())) == [("a", 0, "1"), ("a", 1, '{"k":2}')]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("parseJson(") == 1
