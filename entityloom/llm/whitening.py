@@ -49,6 +49,8 @@ def refined_eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if blur >= last / 2 and blur < 1e-12:
             break
         last = blur
+    # Dividing by the narrowest gaps can leave the last basis slightly oblique; this squares what is left of that error.
+    x = x + x @ (eye - x.T @ x) / 2
     values = np.einsum("ij,ij->j", x, a @ x) / np.einsum("ij,ij->j", x, x)
     order = np.argsort(-values, kind="stable")
     x = x[:, order] / np.sqrt(np.einsum("ij,ij->j", x, x))[order]
